@@ -13,6 +13,7 @@ from aloft.functions.timeops import (
     minutes_between,
     next_hour_bucket,
     pair_key,
+    shift_seconds,
     to_day,
     valid_zone,
     wall_seconds,
@@ -37,6 +38,7 @@ __all__ = [
     "minutes_between",
     "next_hour_bucket",
     "pair_key",
+    "shift_seconds",
     "to_day",
     "valid_zone",
     "wall_seconds",

@@ -88,7 +88,13 @@ def next_hour_bucket(ts: Column | str) -> Column:
 
 def decision_cutoff(ts: Column | str, hours: int = 2) -> Column:
     """The instant a prediction is made: ``hours`` before the scheduled departure (UTC)."""
-    return _col(ts) - F.make_dt_interval(F.lit(0), F.lit(hours))
+    return shift_seconds(ts, -3600 * hours)
+
+
+def shift_seconds(ts: Column | str, seconds: int | Column) -> Column:
+    """The instant ``seconds`` later (negative: earlier), exact in UTC."""
+    s = seconds if isinstance(seconds, Column) else F.lit(seconds)
+    return F.timestamp_seconds(F.unix_seconds(_col(ts)) + s)
 
 
 def minutes_between(a: Column | str, b: Column | str) -> Column:

@@ -10,16 +10,17 @@ Inputs are a folder holding ``flights``, ``weather``, ``stations``, ``airport_co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.functions.casts import lenient_double, lenient_int
 from aloft.functions.timeops import (
     clock_hour,
+    clock_minute,
     day_from_text,
-    decision_cutoff,
     local_ntz,
     local_to_utc,
+    shift_seconds,
     valid_zone,
     wall_seconds,
 )
@@ -33,14 +34,15 @@ IN_SCOPE_COUNTRIES = ("United States", "Puerto Rico", "Virgin Islands")
 # Text fields of the airport lookup, where the token \N stands for a missing value.
 AIRPORT_TEXT_FIELDS = ["name", "city", "country", "iata", "icao", "utc_offset", "dst", "tz_database", "type", "source"]
 
-# Flight columns kept by the cleaning step, in order (all known before departure except the
-# label and ARR_DELAY, which later steps use only under explicit cutoff rules).
+# Flight columns kept by the cleaning step, in order. All are known before departure except
+# the label and ARR_DELAY, which later steps use only under explicit cutoff rules.
 CLEAN_COLUMNS = [
     "YEAR", "QUARTER", "MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "FL_DATE", "OP_UNIQUE_CARRIER",
     "OP_CARRIER_AIRLINE_ID", "OP_CARRIER", "TAIL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME",
     "CRS_ARR_TIME", "ARR_DELAY", "DEP_DEL15", "CRS_ELAPSED_TIME", "DISTANCE", "DISTANCE_GROUP",
 ]
 TIME_COLUMNS = ["origin_tz", "dest_tz", "dep_utc", "arr_utc", "cutoff_utc"]
+CLEAN_FLIGHT_COLUMNS = CLEAN_COLUMNS + TIME_COLUMNS
 
 # Weather measures and their numeric types after lenient conversion.
 WEATHER_DOUBLES = [
@@ -51,22 +53,33 @@ WEATHER_INTS = [
     "HourlyDewPointTemperature", "HourlyDryBulbTemperature", "HourlyWetBulbTemperature",
     "HourlyRelativeHumidity", "HourlyWindDirection", "HourlyWindSpeed", "HourlyWindGustSpeed",
 ]
+WEATHER_NUMERIC = WEATHER_DOUBLES + WEATHER_INTS
 WEATHER_TEXTS = ["HourlyPresentWeatherType", "HourlySkyConditions"]
 WEATHER_COLUMNS = WEATHER_DOUBLES + WEATHER_INTS + WEATHER_TEXTS
 
+# Every raw measure with its numeric type, including the pressure change and tendency that the
+# hourly table does not keep.
+RAW_WEATHER_DOUBLES = WEATHER_DOUBLES + ["HourlyPressureChange"]
+RAW_WEATHER_INTS = WEATHER_INTS + ["HourlyPressureTendency"]
+
+JOINED_COLUMNS = CLEAN_FLIGHT_COLUMNS + ["station_id", *WEATHER_COLUMNS, "split"]
+
 # Routine hourly report type.
 ROUTINE_REPORT = "FM-15"
 
 # A decision is made this many hours before the scheduled departure.
 CUTOFF_HOURS = 2
 
-# First day of the holdout period.
-HOLDOUT_START = "2021-01-01"
+# First year of the holdout period; earlier years train.
 HOLDOUT_YEAR = 2021
+HOLDOUT_START = "2021-01-01"
 
 # A well-formed report time: yyyy-MM-ddTHH:mm:ss with a valid clock.
 REPORT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
+# Lookups (airports, stations) are broadcast only below this many rows.
+LOOKUP_ROWS = 2_000_000
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table(root, name))
@@ -84,6 +97,7 @@ def airports_in_scope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_codes_clean_frame(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope airports with numeric UTC offset and validated zone."""
     a = airports_in_scope(spark, root)
     return a.select(
         "airport_id", "name", "city", "country", "iata", "icao", "latitude", "longitude", "altitude",
@@ -92,7 +106,11 @@ def airport_codes_clean_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_lookup_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Nearest weather station per in-scope ICAO airport (ties: smallest station id)."""
+    """Nearest weather station per in-scope ICAO airport (ties: smallest station id).
+
+    Repeated station rows count once, NULL distances are ignored, and airports without any
+    station are absent.
+    """
     airports = airports_in_scope(spark, root).where(F.col("icao").isNotNull())
     stations = read(spark, root, "stations").select(
         "station_id", "neighbor_call", "distance_to_neighbor"
@@ -108,85 +126,103 @@ def zone_by_code(lookup: DataFrame) -> DataFrame:
     return dedupe_by_key(rows, ["iata"], [F.col("icao").asc()])
 
 
+def attach_zones(df: DataFrame, lookup: DataFrame, origin: str = "ORIGIN", dest: str = "DEST") -> DataFrame:
+    """Add ``origin_tz`` and ``dest_tz`` from the lookup row of each airport code (left joins).
+
+    The zone table has one row per airport code, so the row count is kept; it is a bounded
+    lookup and is broadcast after its size is checked.
+    """
+    zones = bounded_broadcast(zone_by_code(lookup).select("iata", "tz"), LOOKUP_ROWS)
+    o = zones.select(F.col("iata").alias("_o_iata"), F.col("tz").alias("origin_tz"))
+    d = zones.select(F.col("iata").alias("_d_iata"), F.col("tz").alias("dest_tz"))
+    out = df.join(o, df[origin] == o["_o_iata"], "left")
+    out = out.join(d, out[dest] == d["_d_iata"], "left")
+    return out.drop("_o_iata", "_d_iata")
+
+
 # ---------------------------------------------------------------------------- flight times
 
 
-def with_flight_times(df: DataFrame, origin_tz: str = "origin_tz", dest_tz: str = "dest_tz") -> DataFrame:
-    """Add ``dep_utc``, ``arr_utc`` and ``cutoff_utc`` from the local date and ``hhmm`` clocks.
+def flight_time_columns(
+    date_text: str = "FL_DATE", dep_clock: str = "CRS_DEP_TIME", arr_clock: str = "CRS_ARR_TIME",
+    origin_tz: str = "origin_tz", dest_tz: str = "dest_tz", lead_hours: int = CUTOFF_HOURS,
+    grain: str = "hour",
+) -> dict[str, Column]:
+    """Expressions for local and UTC departure and arrival and the decision cutoff.
 
-    Minutes are dropped; ``2400`` is midnight ending the day. The arrival takes the departure's
-    date and moves one day forward when it would otherwise come before the departure (an
-    overnight leg). The cutoff is ``CUTOFF_HOURS`` before departure, taken in UTC.
+    The local date is the first 10 characters of ``date_text``; clocks are unpadded ``hhmm``
+    and ``2400`` is midnight ending the day. With ``grain="hour"`` minutes are dropped. The
+    arrival takes the departure's date and moves one day forward when its UTC instant would
+    otherwise come before the departure's (an overnight leg). The cutoff is ``lead_hours``
+    before departure, subtracted from the UTC instant so clock changes cannot distort it.
     """
-    day = day_from_text("FL_DATE")
-    dep_s = wall_seconds(day, clock_hour("CRS_DEP_TIME"))
-    arr_s = wall_seconds(day, clock_hour("CRS_ARR_TIME"))
-    out = df.withColumns(
-        {
-            "_dep_s": dep_s,
-            "_arr_s": arr_s,
-            "dep_utc": local_to_utc(dep_s, origin_tz),
-            "_arr0": local_to_utc(arr_s, dest_tz),
-        }
-    )
-    out = out.withColumn(
-        "arr_utc",
-        F.when(F.col("_arr0") < F.col("dep_utc"), local_to_utc(F.col("_arr_s") + 86400, dest_tz)).otherwise(
-            F.col("_arr0")
-        ),
-    )
-    return out.withColumn("cutoff_utc", decision_cutoff("dep_utc", CUTOFF_HOURS)).drop("_arr0")
+    day = day_from_text(date_text)
+    dep_min = clock_minute(dep_clock) if grain == "minute" else 0
+    arr_min = clock_minute(arr_clock) if grain == "minute" else 0
+    dep_s = wall_seconds(day, clock_hour(dep_clock), dep_min)
+    arr_s = wall_seconds(day, clock_hour(arr_clock), arr_min)
+    dep_utc = local_to_utc(dep_s, origin_tz)
+    arr_same_day = local_to_utc(arr_s, dest_tz)
+    overnight = arr_same_day < dep_utc
+    arr_local_s = F.when(overnight, arr_s + 86400).otherwise(arr_s)
+    return {
+        "dep_local": local_ntz(dep_s),
+        "arr_local": local_ntz(arr_local_s),
+        "dep_utc": dep_utc,
+        "arr_utc": local_to_utc(arr_local_s, dest_tz),
+        "cutoff_utc": shift_seconds(dep_utc, -3600 * lead_hours),
+    }
 
 
 def flight_times_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Every flight row with local and UTC departure, arrival and cutoff times."""
+    """Every flight row (repeats kept) with local and UTC departure, arrival and cutoff."""
     flights = read(spark, root, "flights").select("FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST")
-    zones = bounded_broadcast(zone_by_code(station_lookup_frame(spark, root)), 2_000_000)
-    o = zones.select(F.col("iata").alias("_o"), F.col("tz").alias("origin_tz"))
-    d = zones.select(F.col("iata").alias("_d"), F.col("tz").alias("dest_tz"))
-    df = flights.join(o, flights["ORIGIN"] == o["_o"], "left").join(d, F.col("DEST") == d["_d"], "left")
-    df = with_flight_times(df)
-    df = df.withColumn(
-        "arr_local",
-        local_ntz(F.when(F.col("arr_utc") == F.col("_arr0_shifted"), F.col("_arr_s") + 86400).otherwise(F.col("_arr_s")))
-        if False
-        else F.lit(None),
+    df = attach_zones(flights, station_lookup_frame(spark, root))
+    t = flight_time_columns()
+    return df.select(
+        "FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST",
+        *[t[c].alias(c) for c in ["dep_local", "arr_local", "dep_utc", "arr_utc", "cutoff_utc"]],
     )
-    return df
 
 
-def clean_flights_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled, uncancelled, de-duplicated flights with UTC times; rows without all three
-    times (unknown airport, missing or invalid zone) are dropped, in every year alike."""
-    flights = read(spark, root, "flights")
+def labelled_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Raw flight rows with a label that were not cancelled (all columns, repeats kept)."""
+    return keep_labelled(read(spark, root, "flights"))
+
+
+def clean_flights_from(flights: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Labelled, uncancelled, de-duplicated flights with UTC times, from raw flight rows.
+
+    Rows without all three times (unknown airport, missing or invalid zone) are dropped, in
+    every year alike. The de-duplication runs after the projection to the kept columns, so
+    rows that differ only in post-departure columns count as repeats.
+    """
     rows = keep_labelled(flights).select(*CLEAN_COLUMNS).dropDuplicates()
-    zones = bounded_broadcast(zone_by_code(station_lookup_frame(spark, root)), 2_000_000)
-    o = zones.select(F.col("iata").alias("_o"), F.col("tz").alias("origin_tz"))
-    d = zones.select(F.col("iata").alias("_d"), F.col("tz").alias("dest_tz"))
-    df = rows.join(o, rows["ORIGIN"] == o["_o"], "left").join(d, F.col("DEST") == d["_d"], "left")
-    df = with_flight_times(df)
+    df = attach_zones(rows, lookup)
+    t = flight_time_columns()
+    df = df.withColumns({c: t[c] for c in ["dep_utc", "arr_utc", "cutoff_utc"]})
     df = df.where(F.col("dep_utc").isNotNull() & F.col("arr_utc").isNotNull() & F.col("cutoff_utc").isNotNull())
-    return df.select(*CLEAN_COLUMNS, *TIME_COLUMNS)
+    return df.select(*CLEAN_FLIGHT_COLUMNS)
+
+
+def clean_flights_frame(spark: SparkSession, root: str) -> DataFrame:
+    return clean_flights_from(read(spark, root, "flights"), station_lookup_frame(spark, root))
 
 
 # ---------------------------------------------------------------------------- weather
 
 
 def weather_casts_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw report (repeats kept) with its measures converted leniently to numbers."""
     w = read(spark, root, "weather")
-    doubles = ["ELEVATION", "HourlyAltimeterSetting", "HourlyPrecipitation", "HourlySeaLevelPressure",
-               "HourlyStationPressure", "HourlyVisibility", "HourlyPressureChange"]
-    ints = ["HourlyDewPointTemperature", "HourlyDryBulbTemperature", "HourlyWetBulbTemperature",
-            "HourlyRelativeHumidity", "HourlyWindDirection", "HourlyWindSpeed", "HourlyWindGustSpeed",
-            "HourlyPressureTendency"]
     return w.select(
         "STATION", "DATE", "REPORT_TYPE",
-        *[lenient_double(c).alias(c) for c in doubles],
-        *[lenient_int(c).alias(c) for c in ints],
+        *[lenient_double(c).alias(c) for c in RAW_WEATHER_DOUBLES],
+        *[lenient_int(c).alias(c) for c in RAW_WEATHER_INTS],
     )
 
 
-def report_bucket_seconds(date_text: str = "DATE"):
+def report_bucket_seconds(date_text: str = "DATE") -> Column:
     """Wall-clock seconds of the hour after a report's local hour; NULL for an unreadable time."""
     t = F.col(date_text)
     day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
@@ -194,18 +230,30 @@ def report_bucket_seconds(date_text: str = "DATE"):
     return F.when(t.rlike(REPORT_TIME_TEXT), wall_seconds(day, hour + 1))
 
 
-def hourly_weather_frame(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
+def serving_stations(lookup: DataFrame) -> DataFrame:
+    """(station_id, icao, iata, tz) of stations that serve an airport with a known zone."""
+    return lookup.where(F.col("tz").isNotNull()).select("station_id", "icao", "iata", "tz")
+
+
+def routine_reports(weather: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Routine reports of stations that serve an airport, one row per served airport.
+
+    The station filter is a join against a bounded broadcast lookup, applied before any
+    shuffle; the report-type filter is pushed into the Parquet scan.
+    """
+    serving = bounded_broadcast(serving_stations(lookup), LOOKUP_ROWS)
+    raw = weather.where(F.col("REPORT_TYPE") == ROUTINE_REPORT).select("STATION", "DATE", *WEATHER_COLUMNS)
+    return raw.join(serving, raw["STATION"] == serving["station_id"])
+
+
+def hourly_weather_from(weather: DataFrame, lookup: DataFrame) -> DataFrame:
     """One routine report per (airport, UTC hour bucket): the latest, measures cast to numbers.
 
-    Reports are first restricted to stations that serve an in-scope airport (a station that
-    is nearest to two airports serves both), then bucketed to the next local hour in the
-    airport's zone, then reduced to the latest report per bucket with a partial aggregate.
+    Reports are bucketed to the next local hour in the airport's zone, then reduced to the
+    latest report per bucket with an aggregate that combines map-side before the shuffle, so
+    several reports of one station and hour collapse before they move.
     """
-    lookup = lookup if lookup is not None else station_lookup_frame(spark, root)
-    serving = bounded_broadcast(lookup.where(F.col("tz").isNotNull()).select("station_id", "icao", "iata", "tz"), 2_000_000)
-    raw = read(spark, root, "weather").where(F.col("REPORT_TYPE") == ROUTINE_REPORT)
-    raw = raw.select("STATION", "DATE", *WEATHER_COLUMNS)
-    routine = raw.join(serving, raw["STATION"] == serving["station_id"])
+    routine = routine_reports(weather, lookup)
     routine = routine.withColumn("bucket_utc", local_to_utc(report_bucket_seconds("DATE"), "tz"))
     routine = routine.where(F.col("bucket_utc").isNotNull())
     latest = latest_per_bucket(
@@ -222,28 +270,42 @@ def hourly_weather_frame(spark: SparkSession, root: str, lookup: DataFrame | Non
     )
 
 
+def hourly_weather_frame(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
+    lookup = lookup if lookup is not None else station_lookup_frame(spark, root)
+    return hourly_weather_from(read(spark, root, "weather"), lookup)
+
+
 # ---------------------------------------------------------------------------- joined rows
 
 
+def split_label(year: str = "YEAR") -> Column:
+    """'train' before the holdout year, else 'test'."""
+    return F.when(F.col(year) < HOLDOUT_YEAR, F.lit("train")).otherwise(F.lit("test"))
+
+
 def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each flight to its origin airport's report in the bucket equal to its cutoff.
 
     The origin airport is the lookup row of the flight's IATA code (smallest ICAO if several);
     its hourly row whose bucket equals the cutoff is the last routine report in the hour before
-    the cutoff. No carry-forward: no such report gives NULL weather. Row count is kept because
-    hourly rows are unique per (icao, bucket).
+    the cutoff. No carry-forward: no such report gives NULL weather. The row count is kept
+    because hourly rows are unique per (icao, bucket). The join is a shuffle on (airport, hour),
+    which spreads even a hub airport's flights over many hours.
     """
-    chosen = bounded_broadcast(zone_by_code(lookup).select("icao"), 2_000_000)
+    chosen = bounded_broadcast(zone_by_code(lookup).select("icao"), LOOKUP_ROWS)
     weather = hourly.join(chosen, "icao", "left_semi").select(
         F.col("iata").alias("_iata"), F.col("bucket_utc").alias("_bucket"), "station_id", *WEATHER_COLUMNS
     )
     joined = flights.join(
         weather, (flights["ORIGIN"] == weather["_iata"]) & (flights["cutoff_utc"] == weather["_bucket"]), "left"
     )
-    split = F.when(F.col("YEAR") < HOLDOUT_YEAR, F.lit("train")).otherwise(F.lit("test"))
-    return joined.select(*CLEAN_COLUMNS, *TIME_COLUMNS, "station_id", *WEATHER_COLUMNS, split.alias("split"))
+    return joined.select(*CLEAN_FLIGHT_COLUMNS, "station_id", *WEATHER_COLUMNS, split_label().alias("split"))
 
 
 def joined_frame(spark: SparkSession, root: str) -> DataFrame:
     lookup = station_lookup_frame(spark, root)
     return join_weather(clean_flights_frame(spark, root), hourly_weather_frame(spark, root, lookup), lookup)
+
+
+def training_rows(joined: DataFrame) -> DataFrame:
+    return joined.where(F.col("split") == "train")

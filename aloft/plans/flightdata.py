@@ -283,6 +283,10 @@ def split_label(year: str = "YEAR") -> Column:
     return F.when(F.col(year) < HOLDOUT_YEAR, F.lit("train")).otherwise(F.lit("test"))
 
 
+def with_split(df: DataFrame, year: str = "YEAR") -> DataFrame:
+    return df.withColumn("split", split_label(year))
+
+
 def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join each flight to its origin airport's report in the bucket equal to its cutoff.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aloft.operators import profile
 from aloft.plans import flightdata as fd
 from aloft.sources.tables import stage_path, write_stage
 
@@ -69,37 +70,26 @@ def read_joined(spark: SparkSession, path: str, split: str | None = None) -> Dat
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts before and after each step of the cleaning and join job.
 
-    Built as one union of single-row aggregates over the lazy frames, so a single action
-    evaluates every count; the column counts are the documented widths of each stage.
+    One union of single-row aggregates over the lazy frames, so a single action evaluates
+    every count; the column counts are the documented widths of each stage.
     """
     flights = fd.read(spark, root, "flights")
     weather = fd.read(spark, root, "weather")
     lookup = fd.station_lookup_frame(spark, root)
-    labelled = fd.labelled_flights(spark, root)
     clean = fd.clean_flights_from(flights, lookup)
-    routine = weather.join(
-        fd.serving_stations(lookup).select(F.col("station_id").alias("STATION")).distinct(), "STATION", "left_semi"
-    ).where(F.col("REPORT_TYPE") == fd.ROUTINE_REPORT)
+    stations = lookup.select(F.col("station_id").alias("STATION"))
+    routine = weather.where(F.col("REPORT_TYPE") == fd.ROUTINE_REPORT).join(stations, "STATION", "left_semi")
     hourly = fd.hourly_weather_from(weather, lookup)
     joined = fd.join_weather(clean, hourly, lookup)
-    stages = [
+    width = len(fd.JOINED_COLUMNS)
+    return profile.stage_counts([
         ("flights_raw", flights, 43),
-        ("flights_labelled", labelled, 43),
+        ("flights_labelled", fd.labelled_flights(spark, root), 43),
         ("flights_clean", clean, len(fd.CLEAN_FLIGHT_COLUMNS)),
         ("weather_raw", weather, 22),
         ("weather_routine", routine, 22),
         ("weather_hourly", hourly, 19),
-        ("joined", joined, len(fd.JOINED_COLUMNS)),
-        ("train", joined.where(F.col("split") == "train"), len(fd.JOINED_COLUMNS)),
-        ("test", joined.where(F.col("split") == "test"), len(fd.JOINED_COLUMNS)),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("stage"), "n_rows", F.lit(width).cast("int").alias("n_columns")
-        )
-        for name, df, width in stages
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ("joined", joined, width),
+        ("train", joined.where(F.col("split") == "train"), width),
+        ("test", joined.where(F.col("split") == "test"), width),
+    ])

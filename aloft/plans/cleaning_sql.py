@@ -185,3 +185,15 @@ shifted AS (
 SELECT FL_DATE, CRS_DEP_TIME, CRS_ARR_TIME, ORIGIN, DEST, dep_local, arr_local, dep_utc,
        timezone('UTC', timezone(dest_tz, arr_local)) AS arr_utc, dep_utc - INTERVAL 2 HOUR AS cutoff_utc
 FROM shifted"""
+
+STAGE_ROW_COUNTS_SQL = _with(JOINED_DATASET_CTE) + """
+SELECT 'flights_raw' AS stage, count(*) AS n_rows, 43 AS n_columns FROM flights
+UNION ALL SELECT 'flights_labelled', count(*), 43 FROM flights WHERE DEP_DEL15 IS NOT NULL AND CANCELLED = 0
+UNION ALL SELECT 'flights_clean', count(*), 24 FROM clean_flights
+UNION ALL SELECT 'weather_raw', count(*), 22 FROM weather
+UNION ALL SELECT 'weather_routine', count(*), 22 FROM weather
+  WHERE REPORT_TYPE = 'FM-15' AND STATION IN (SELECT station_id FROM lookup)
+UNION ALL SELECT 'weather_hourly', count(*), 19 FROM hourly_weather
+UNION ALL SELECT 'joined', count(*), 41 FROM joined
+UNION ALL SELECT 'train', count(*), 41 FROM joined WHERE split = 'train'
+UNION ALL SELECT 'test', count(*), 41 FROM joined WHERE split = 'test'"""

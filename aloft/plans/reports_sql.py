@@ -199,3 +199,24 @@ complete AS (
     + " END AS r FROM complete"
     for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
 )
+
+# The raw flight columns; the floating ones also count NaN values.
+FLIGHT_COLUMNS = [
+    ("YEAR", False), ("QUARTER", False), ("MONTH", False), ("DAY_OF_MONTH", False), ("DAY_OF_WEEK", False),
+    ("FL_DATE", False), ("OP_UNIQUE_CARRIER", False), ("OP_CARRIER_AIRLINE_ID", False), ("OP_CARRIER", False),
+    ("TAIL_NUM", False), ("OP_CARRIER_FL_NUM", False), ("ORIGIN_AIRPORT_ID", False), ("ORIGIN", False),
+    ("ORIGIN_CITY_NAME", False), ("DEST_AIRPORT_ID", False), ("DEST", False), ("DEST_CITY_NAME", False),
+    ("DEP_TIME_BLK", False), ("ARR_TIME_BLK", False), ("CRS_DEP_TIME", False), ("DEP_TIME", True),
+    ("DEP_DELAY", True), ("DEP_DEL15", True), ("CRS_ARR_TIME", False), ("ARR_TIME", True), ("ARR_DELAY", True),
+    ("CANCELLED", True), ("CANCELLATION_CODE", False), ("DIVERTED", True), ("CRS_ELAPSED_TIME", True),
+    ("ACTUAL_ELAPSED_TIME", True), ("TAXI_OUT", True), ("WHEELS_OFF", True), ("AIR_TIME", True),
+    ("WHEELS_ON", True), ("TAXI_IN", True), ("CARRIER_DELAY", True), ("WEATHER_DELAY", True), ("NAS_DELAY", True),
+    ("SECURITY_DELAY", True), ("LATE_AIRCRAFT_DELAY", True), ("DISTANCE", True), ("DISTANCE_GROUP", False),
+]
+
+NULL_PROFILE_FLIGHTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if is_float else "CAST(0 AS BIGINT)")
+    + " AS n_nan FROM flights"
+    for c, is_float in FLIGHT_COLUMNS
+)

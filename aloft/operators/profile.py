@@ -148,30 +148,34 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """(col_a, col_b, n_rows, r) for every ordered pair, diagonal included.
 
-    Rows missing any of the columns (NULL or NaN) are skipped entirely. Every pair's
-    correlation is one aggregate of the same pass; the diagonal is 1 unless the column has
-    zero variance, where it is NULL like every pair involving that column.
+    Rows missing any of the columns (NULL or NaN) are skipped entirely. Two passes of plain
+    sums: the column means (one row of k numbers to the driver), then the centred sums of
+    squares and cross products, from which r = Sxy / sqrt(Sxx·Syy). Centring keeps the sums
+    numerically stable on large tables, and simple sums keep the aggregate inside generated
+    code, where k·(k+1)/2 correlation aggregates would not fit. The diagonal is 1 unless the
+    column has zero variance, where it is NULL like every pair involving that column.
     """
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
         complete = complete.where(F.col(c).isNotNull() & ~F.isnan(c))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in cols:
-        aggs.append(F.stddev_samp(c).alias(f"_sd_{c}"))
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            aggs.append(F.corr(a, b).alias(f"_r_{a}__{b}"))
-    wide = complete.agg(*aggs)
+    first = complete.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).first()
+    n = first["_n"]
+    means = {c: first[c] if first[c] is not None else 0.0 for c in cols}
+    centred = complete.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in cols])
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    sums = centred.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"_s{i}") for i, (a, b) in enumerate(pairs)])
+    slot = {p: f"_s{i}" for i, p in enumerate(pairs)}
+
+    def s(a: str, b: str) -> Column:
+        return F.col(slot[(a, b)] if (a, b) in slot else slot[(b, a)])
 
     def r_of(a: str, b: str) -> Column:
-        ok = (F.col(f"_sd_{a}") > 0) & (F.col(f"_sd_{b}") > 0)
-        if a == b:
-            return F.when(ok, F.lit(1.0))
-        name = f"_r_{a}__{b}" if cols.index(a) < cols.index(b) else f"_r_{b}__{a}"
-        return F.when(ok & ~F.isnan(F.col(name)), F.col(name))
-
-    rows = [[F.lit(a), F.lit(b), F.col("_n"), r_of(a, b)] for a in cols for b in cols]
-    return long_rows(wide, rows, ["col_a", "col_b", "n_rows", "r"])
+        ok = (s(a, a) > 0) & (s(b, b) > 0) & F.lit(n >= 2)
+        value = F.lit(1.0) if a == b else F.least(F.greatest(s(a, b) / F.sqrt(s(a, a) * s(b, b)), F.lit(-1.0)), F.lit(1.0))
+        return F.when(ok, value)
+
+    rows = [[F.lit(a), F.lit(b), F.lit(n).cast("long"), r_of(a, b)] for a in cols for b in cols]
+    return long_rows(sums, rows, ["col_a", "col_b", "n_rows", "r"])
 
 
 def numeric_profile(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:

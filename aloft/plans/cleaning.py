@@ -27,14 +27,14 @@ def airport_station_lookup(spark: SparkSession, root: str) -> DataFrame:
 def clean_flights(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
     """Labelled, uncancelled, de-duplicated flights with UTC departure, arrival and cutoff."""
     lookup = lookup if lookup is not None else airport_station_lookup(spark, root)
-    cf = fd.clean_flights_from(fd.read(spark, root, "flights"), lookup)
+    cf = fd.clean_flights_from(fd.read(spark, root, "flights"), lookup, fd.lookup_bound(spark, root))
     return write_stage(cf.sortWithinPartitions("dep_utc"), stage_path(spark, root, "clean_flights"))
 
 
 def hourly_weather(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
     """One routine report per airport and UTC hour bucket, measures cast to numbers."""
     lookup = lookup if lookup is not None else airport_station_lookup(spark, root)
-    hw = fd.hourly_weather_from(fd.read(spark, root, "weather"), lookup)
+    hw = fd.hourly_weather_from(fd.read(spark, root, "weather"), lookup, fd.lookup_bound(spark, root))
     return write_stage(hw, stage_path(spark, root, "hourly_weather"))
 
 
@@ -55,7 +55,7 @@ def build_joined_dataset(spark: SparkSession, root: str) -> DataFrame:
     lookup = airport_station_lookup(spark, root)
     flights = clean_flights(spark, root, lookup)
     hourly = hourly_weather(spark, root, lookup)
-    joined = fd.join_weather(flights, hourly, lookup).sortWithinPartitions("dep_utc")
+    joined = fd.join_weather(flights, hourly, lookup, fd.lookup_bound(spark, root)).sortWithinPartitions("dep_utc")
     path = joined_path(spark, root)
     joined.write.mode("overwrite").partitionBy("split").parquet(path)
     return read_joined(spark, path)
@@ -76,11 +76,12 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     flights = fd.read(spark, root, "flights")
     weather = fd.read(spark, root, "weather")
     lookup = fd.station_lookup_frame(spark, root)
-    clean = fd.clean_flights_from(flights, lookup)
+    bound = fd.lookup_bound(spark, root)
+    clean = fd.clean_flights_from(flights, lookup, bound)
     stations = lookup.select(F.col("station_id").alias("STATION"))
     routine = weather.where(F.col("REPORT_TYPE") == fd.ROUTINE_REPORT).join(stations, "STATION", "left_semi")
-    hourly = fd.hourly_weather_from(weather, lookup)
-    joined = fd.join_weather(clean, hourly, lookup)
+    hourly = fd.hourly_weather_from(weather, lookup, bound)
+    joined = fd.join_weather(clean, hourly, lookup, bound)
     width = len(fd.JOINED_COLUMNS)
     return profile.stage_counts([
         ("flights_raw", flights, 43),

@@ -26,7 +26,7 @@ from aloft.functions.timeops import (
 )
 from aloft.operators.clean import dedupe_by_key, keep_labelled
 from aloft.operators.joins import latest_per_bucket, nearest_per_key
-from aloft.sources.tables import bounded_broadcast, null_if_token, read_table, table
+from aloft.sources.tables import bounded_broadcast, null_if_token, read_table, table, table_rows
 
 # Countries whose airports are in scope.
 IN_SCOPE_COUNTRIES = ("United States", "Puerto Rico", "Virgin Islands")
@@ -85,6 +85,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table(root, name))
 
 
+def lookup_bound(spark: SparkSession, root: str) -> int:
+    """Upper bound of every airport lookup's row count: one row per airport at most."""
+    return table_rows(spark, table(root, "airport_codes"))
+
+
 # ---------------------------------------------------------------- airport and station lookups
 
 
@@ -126,13 +131,15 @@ def zone_by_code(lookup: DataFrame) -> DataFrame:
     return dedupe_by_key(rows, ["iata"], [F.col("icao").asc()])
 
 
-def attach_zones(df: DataFrame, lookup: DataFrame, origin: str = "ORIGIN", dest: str = "DEST") -> DataFrame:
+def attach_zones(
+    df: DataFrame, lookup: DataFrame, origin: str = "ORIGIN", dest: str = "DEST", bound_rows: int | None = None,
+) -> DataFrame:
     """Add ``origin_tz`` and ``dest_tz`` from the lookup row of each airport code (left joins).
 
     The zone table has one row per airport code, so the row count is kept; it is a bounded
     lookup and is broadcast after its size is checked.
     """
-    zones = bounded_broadcast(zone_by_code(lookup).select("iata", "tz"), LOOKUP_ROWS)
+    zones = bounded_broadcast(zone_by_code(lookup).select("iata", "tz"), LOOKUP_ROWS, bound_rows)
     o = zones.select(F.col("iata").alias("_o_iata"), F.col("tz").alias("origin_tz"))
     d = zones.select(F.col("iata").alias("_d_iata"), F.col("tz").alias("dest_tz"))
     out = df.join(o, df[origin] == o["_o_iata"], "left")
@@ -177,7 +184,7 @@ def flight_time_columns(
 def flight_times_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every flight row (repeats kept) with local and UTC departure, arrival and cutoff."""
     flights = read(spark, root, "flights").select("FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST")
-    df = attach_zones(flights, station_lookup_frame(spark, root))
+    df = attach_zones(flights, station_lookup_frame(spark, root), bound_rows=lookup_bound(spark, root))
     t = flight_time_columns()
     return df.select(
         "FL_DATE", "CRS_DEP_TIME", "CRS_ARR_TIME", "ORIGIN", "DEST",
@@ -190,7 +197,7 @@ def labelled_flights(spark: SparkSession, root: str) -> DataFrame:
     return keep_labelled(read(spark, root, "flights"))
 
 
-def clean_flights_from(flights: DataFrame, lookup: DataFrame) -> DataFrame:
+def clean_flights_from(flights: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """Labelled, uncancelled, de-duplicated flights with UTC times, from raw flight rows.
 
     Rows without all three times (unknown airport, missing or invalid zone) are dropped, in
@@ -198,7 +205,7 @@ def clean_flights_from(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     rows that differ only in post-departure columns count as repeats.
     """
     rows = keep_labelled(flights).select(*CLEAN_COLUMNS).dropDuplicates()
-    df = attach_zones(rows, lookup)
+    df = attach_zones(rows, lookup, bound_rows=bound_rows)
     t = flight_time_columns()
     df = df.withColumns({c: t[c] for c in ["dep_utc", "arr_utc", "cutoff_utc"]})
     df = df.where(F.col("dep_utc").isNotNull() & F.col("arr_utc").isNotNull() & F.col("cutoff_utc").isNotNull())
@@ -206,7 +213,7 @@ def clean_flights_from(flights: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def clean_flights_frame(spark: SparkSession, root: str) -> DataFrame:
-    return clean_flights_from(read(spark, root, "flights"), station_lookup_frame(spark, root))
+    return clean_flights_from(read(spark, root, "flights"), station_lookup_frame(spark, root), lookup_bound(spark, root))
 
 
 # ---------------------------------------------------------------------------- weather
@@ -235,25 +242,25 @@ def serving_stations(lookup: DataFrame) -> DataFrame:
     return lookup.where(F.col("tz").isNotNull()).select("station_id", "icao", "iata", "tz")
 
 
-def routine_reports(weather: DataFrame, lookup: DataFrame) -> DataFrame:
+def routine_reports(weather: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """Routine reports of stations that serve an airport, one row per served airport.
 
     The station filter is a join against a bounded broadcast lookup, applied before any
     shuffle; the report-type filter is pushed into the Parquet scan.
     """
-    serving = bounded_broadcast(serving_stations(lookup), LOOKUP_ROWS)
+    serving = bounded_broadcast(serving_stations(lookup), LOOKUP_ROWS, bound_rows)
     raw = weather.where(F.col("REPORT_TYPE") == ROUTINE_REPORT).select("STATION", "DATE", *WEATHER_COLUMNS)
     return raw.join(serving, raw["STATION"] == serving["station_id"])
 
 
-def hourly_weather_from(weather: DataFrame, lookup: DataFrame) -> DataFrame:
+def hourly_weather_from(weather: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """One routine report per (airport, UTC hour bucket): the latest, measures cast to numbers.
 
     Reports are bucketed to the next local hour in the airport's zone, then reduced to the
     latest report per bucket with an aggregate that combines map-side before the shuffle, so
     several reports of one station and hour collapse before they move.
     """
-    routine = routine_reports(weather, lookup)
+    routine = routine_reports(weather, lookup, bound_rows)
     routine = routine.withColumn("bucket_utc", local_to_utc(report_bucket_seconds("DATE"), "tz"))
     routine = routine.where(F.col("bucket_utc").isNotNull())
     latest = latest_per_bucket(
@@ -272,7 +279,7 @@ def hourly_weather_from(weather: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def hourly_weather_frame(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
     lookup = lookup if lookup is not None else station_lookup_frame(spark, root)
-    return hourly_weather_from(read(spark, root, "weather"), lookup)
+    return hourly_weather_from(read(spark, root, "weather"), lookup, lookup_bound(spark, root))
 
 
 # ---------------------------------------------------------------------------- joined rows
@@ -287,7 +294,7 @@ def with_split(df: DataFrame, year: str = "YEAR") -> DataFrame:
     return df.withColumn("split", split_label(year))
 
 
-def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """Left-join each flight to its origin airport's report in the bucket equal to its cutoff.
 
     The origin airport is the lookup row of the flight's IATA code (smallest ICAO if several);
@@ -296,7 +303,7 @@ def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame) -> Da
     because hourly rows are unique per (icao, bucket). The join is a shuffle on (airport, hour),
     which spreads even a hub airport's flights over many hours.
     """
-    chosen = bounded_broadcast(zone_by_code(lookup).select("icao"), LOOKUP_ROWS)
+    chosen = bounded_broadcast(zone_by_code(lookup).select("icao"), LOOKUP_ROWS, bound_rows)
     weather = hourly.join(chosen, "icao", "left_semi").select(
         F.col("iata").alias("_iata"), F.col("bucket_utc").alias("_bucket"), "station_id", *WEATHER_COLUMNS
     )
@@ -308,7 +315,9 @@ def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame) -> Da
 
 def joined_frame(spark: SparkSession, root: str) -> DataFrame:
     lookup = station_lookup_frame(spark, root)
-    return join_weather(clean_flights_frame(spark, root), hourly_weather_frame(spark, root, lookup), lookup)
+    return join_weather(
+        clean_flights_frame(spark, root), hourly_weather_frame(spark, root, lookup), lookup, lookup_bound(spark, root)
+    )
 
 
 def training_rows(joined: DataFrame) -> DataFrame:

@@ -94,14 +94,31 @@ def write_stage(
     return df.sparkSession.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+_TABLE_ROWS: dict[tuple[str, str], int] = {}
+
+
+def table_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a stored input table, counted once per application and path.
+
+    A Parquet count reads only file footers, so this is cheap; it serves as a proven upper
+    bound for lookups derived from the table.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _TABLE_ROWS:
+        _TABLE_ROWS[key] = spark.read.parquet(path).count()
+    return _TABLE_ROWS[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, bound_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
     Meant for lookups whose size does not grow with the fact tables (airports, stations,
-    graph nodes). Above the bound the frame is returned unhinted and Spark plans a shuffle
-    join, so a lookup that turns out larger than expected cannot exhaust executor memory.
+    graph nodes). ``bound_rows`` is a known upper bound of the frame's row count (such as
+    the row count of the table it is derived from); without one the frame is counted. Above
+    the limit the frame is returned unhinted and Spark plans a shuffle join, so a lookup
+    that turns out larger than expected cannot exhaust executor memory.
     """
-    n = df.count()
+    n = bound_rows if bound_rows is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

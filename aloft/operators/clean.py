@@ -60,15 +60,27 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def canonical_struct(df: DataFrame, cols: list[str]) -> Column:
+    """The columns as one struct with floating values made canonical: -0.0 becomes 0.0, so
+    values that compare equal (and de-duplicate together) also encode alike."""
+    kinds = dict((f.name, f.dataType.typeName()) for f in df.schema.fields)
+    return F.struct(*[
+        (F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float") else F.col(c) for c in cols
+    ])
+
+
+def row_digest(df: DataFrame, cols: list[str]) -> Column:
+    """SHA-256 (hex) of a NULL-safe JSON encoding of the canonical column values."""
+    return F.sha2(F.to_json(canonical_struct(df, cols), {"ignoreNullFields": "false"}), 256)
+
+
 def with_row_id(df: DataFrame, cols: list[str] | None = None, name: str = "row_id") -> DataFrame:
     """A stable id from the row's own values: SHA-256 of a NULL-safe JSON encoding.
 
     The same values always give the same id, whatever the partitioning or input order, and
     distinct value tuples give distinct ids (up to SHA-256 collisions).
     """
-    cols = cols or df.columns
-    encoded = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    return df.withColumn(name, F.sha2(encoded, 256))
+    return df.withColumn(name, row_digest(df, cols or df.columns))
 
 
 def split_by_time(df: DataFrame, col: str, boundary) -> tuple[DataFrame, DataFrame]:

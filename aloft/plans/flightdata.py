@@ -197,14 +197,9 @@ def labelled_flights(spark: SparkSession, root: str) -> DataFrame:
     return keep_labelled(read(spark, root, "flights"))
 
 
-def clean_flights_from(flights: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    """Labelled, uncancelled, de-duplicated flights with UTC times, from raw flight rows.
-
-    Rows without all three times (unknown airport, missing or invalid zone) are dropped, in
-    every year alike. The de-duplication runs after the projection to the kept columns, so
-    rows that differ only in post-departure columns count as repeats.
-    """
-    rows = keep_labelled(flights).select(*CLEAN_COLUMNS).dropDuplicates()
+def timed_flights(rows: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """Projected flight rows with origin and destination zones and UTC times; rows without
+    all three times (unknown airport, missing or invalid zone) are dropped."""
     df = attach_zones(rows, lookup, bound_rows=bound_rows)
     t = flight_time_columns()
     df = df.withColumns({c: t[c] for c in ["dep_utc", "arr_utc", "cutoff_utc"]})
@@ -212,6 +207,17 @@ def clean_flights_from(flights: DataFrame, lookup: DataFrame, bound_rows: int |
     return df.select(*CLEAN_FLIGHT_COLUMNS)
 
 
+def clean_flights_from(flights: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """Labelled, uncancelled, de-duplicated flights with UTC times, from raw flight rows.
+
+    Rows without all three times are dropped, in every year alike. The de-duplication runs
+    after the projection to the kept columns, so rows that differ only in post-departure
+    columns count as repeats.
+    """
+    rows = keep_labelled(flights).select(*CLEAN_COLUMNS).dropDuplicates()
+    return timed_flights(rows, lookup, bound_rows)
+
+
 def clean_flights_frame(spark: SparkSession, root: str) -> DataFrame:
     return clean_flights_from(read(spark, root, "flights"), station_lookup_frame(spark, root), lookup_bound(spark, root))
 

@@ -21,6 +21,15 @@ def table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single file as a glob that
+    matches just that file (a stream needs a folder or a pattern to list)."""
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return f"{folder}/[{name[0]}]{name[1:]}"
+    return path
+
+
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a Parquet file, directory or glob; optionally project columns right at the scan."""
     df = spark.read.parquet(path)
@@ -79,6 +88,13 @@ def stage_path(spark: SparkSession, inputs: str, name: str) -> str:
     return f"{_shared_root(spark)}/aloft-stages/{digest}/{name}"
 
 
+def run_path(spark: SparkSession, inputs: str, name: str) -> str:
+    """Stage folder scoped to this Spark application: a stream's checkpoint and output table
+    there are resumed by later runs in the same application and never mixed with another
+    application's state."""
+    return f"{stage_path(spark, inputs, name)}/app={spark.sparkContext.applicationId}"
+
+
 def write_stage(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
 ) -> DataFrame:

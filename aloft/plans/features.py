@@ -218,3 +218,43 @@ def route_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_top40(spark: SparkSession, root: str) -> DataFrame:
     scores = route_pagerank_frame(fd.clean_flights_frame(spark, root))
     return profile.top_k(scores, "pagerank", 40, ["airport"]).select("rank", "airport", "pagerank")
+
+
+# ------------------------------------------------------------------------------ forecasts
+
+FORECAST_HORIZON_DAYS = 200
+
+
+def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Per-origin additive forecasts of the lagged daily delay rate, fitted before the holdout."""
+    from aloft.operators import forecast
+    from aloft.plans.reports import calendar_days_from
+
+    series = daily_series(spark, root)
+    calendar = calendar_days_from(fd.read(spark, root, "holidays"))
+    return forecast.forecast_by_key(series, "ORIGIN", calendar, fd.HOLDOUT_START, FORECAST_HORIZON_DAYS)
+
+
+def forecast_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Trend and prediction per airport and day, for history and horizon."""
+    return forecast_frame(spark, root).select("ORIGIN", "ds", "trend", "yhat", "fitted")
+
+
+def forecast_components(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, weekly, yearly and holiday parts per airport and day; they sum to yhat."""
+    return forecast_frame(spark, root).select("ORIGIN", "ds", "trend", "weekly", "yearly", "holidays", "yhat")
+
+
+def airport_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and write the per-airport forecasts for history and a 200-day horizon."""
+    return write_stage(forecast_frame(spark, root), stage_path(spark, root, "airport_forecast"))
+
+
+def attach_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean flight with origin and destination forecast trend and prediction for its
+    day, both read from the airport's departure series."""
+    from aloft.operators import forecast
+
+    flights = fd.clean_flights_frame(spark, root).withColumn("day", day_from_text("FL_DATE"))
+    fc = forecast_frame(spark, root)
+    return forecast.attach_forecast(flights, fc, "ORIGIN", {"origin_": "ORIGIN", "dest_": "DEST"}, "day")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def run_sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
     return spark.sql(text, **frames)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by the driver and all executors, as the session names it."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -85,7 +87,7 @@ def stage_path(spark: SparkSession, inputs: str, name: str) -> str:
     replaces them.
     """
     digest = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:12]
-    return f"{_shared_root(spark)}/aloft-stages/{digest}/{name}"
+    return f"{shared_root(spark)}/aloft-stages/{digest}/{name}"
 
 
 def run_path(spark: SparkSession, inputs: str, name: str) -> str:
@@ -110,6 +112,21 @@ def write_stage(
     return df.sparkSession.read.parquet(path)
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared folder and return a DataFrame reading it back.
+
+    For intermediate results that several later steps read, or that end a long lineage: a lost
+    executor costs a re-read, not a recomputation. Each call writes to a new folder, which the
+    session's file system removes when the application exits.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/aloft-scratch/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _TABLE_ROWS: dict[tuple[str, str], int] = {}
 
 

@@ -1,0 +1,36 @@
+"""Texts as sequences of 32 symbols, for language models whose size must not grow with the corpus.
+
+With so few symbols, a table over all runs of four has at most 32**4, about a million, entries.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+#: Number of symbols; one takes :data:`BITS` bits of a packed run.
+SYMBOLS, BITS = 32, 5
+
+#: Symbol of each byte in UTF-8: 0 white space and control characters, 1-26 lower-case letters,
+#: 27 capitals, 28 digits, 29 sentence punctuation, 30 other signs, 31 beyond ASCII.
+_SYMBOL_OF = np.zeros(256, np.uint8)
+_SYMBOL_OF[0x21:0x7F] = 30
+_SYMBOL_OF[0x61:0x7B] = np.arange(1, 27)
+_SYMBOL_OF[0x41:0x5B] = 27
+_SYMBOL_OF[0x30:0x3A] = 28
+_SYMBOL_OF[list(b".,;:?!'\"-()")] = 29
+_SYMBOL_OF[0x80:] = 31
+
+
+def symbols_of(text: bytes | None) -> np.ndarray:
+    """Symbols of a text in UTF-8, one for each byte."""
+    return _SYMBOL_OF[np.frombuffer(text or b"", np.uint8)]
+
+
+def runs(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Each run of ``length`` neighbouring symbols, packed into one integer, first symbol highest."""
+    n = max(len(symbols) - length + 1, 0)
+    out = np.zeros(n, np.int32 if length * BITS < 32 else np.int64)
+    for i in range(length):
+        out <<= BITS
+        out |= symbols[i : i + n]
+    return out

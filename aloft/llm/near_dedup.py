@@ -11,7 +11,9 @@ Nodes are searched without ever listing all their pairs:
 1. Each node's first document is compared with the others. Groups of copies, however large, fall
    into one component here, at a cost in proportion to their size.
 2. Nodes whose documents are all in one component have nothing left to add. In the others,
-   documents outside the largest component are compared with all the rest, in blocks.
+   signatures of documents outside the largest component are compared with all the rest, in
+   blocks, and each goes on with its most similar partners from other components. Rounds with
+   twice as many partners follow until one confirms no further link.
 3. Where too many lie outside, as under a passage that thousands of unrelated documents quote,
    documents first branch into child nodes by further minwise tokens, each chosen with a
    probability that keeps the expected number of meetings of linked documents at one or more,
@@ -27,6 +29,7 @@ no less, and get the component of their copies. Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -46,6 +49,8 @@ TOKENS, TREES = 64, 8
 LEAST_ESTIMATE = 0.43
 #: Most documents outside a node's largest component that are compared without branching.
 SMALL_NODE = 200
+#: Most similar documents of other components that a document is compared with in the first round.
+PARTNERS = 3
 #: Most rows of a list of ids that is sent to every executor.
 BROADCAST_IDS = 2_000_000
 
@@ -168,9 +173,11 @@ def _branches(path: Column, depth: int) -> Column:
     return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.array_min(picks)))
 
 
-def unlinked_candidates(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) in ``nodes`` (path, id) whose documents are in different
-    components so far."""
+def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFrame | None:
+    """The leaves below ``nodes`` (path, id) whose documents are in different components so far, cut
+    into blocks: ``path, block, id, tokens, outside``, and ``here`` where the document belongs to
+    the block. Documents outside the main component visit every block. None if there are no such
+    leaves."""
     rows = nodes.join(labels, "id", "left").select("path", "id", F.coalesce("component", "id").alias("component"))
     found, depth = [], 0
     while True:
@@ -178,38 +185,41 @@ def unlinked_candidates(nodes: DataFrame, labels: DataFrame, reps: DataFrame) ->
         sizes = rows.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("path").agg(
             F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
         mixed = scratch_table(sizes.select(
-            "path", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("outside"),
-            F.ceil(F.col("n") / SMALL_NODE).cast("int").alias("blocks")).where("outside > 0"), "mixed")
+            "path", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("n_outside"),
+            F.ceil(F.col("n") / SMALL_NODE).cast("int").alias("blocks")).where("n_outside > 0"), "mixed")
         if mixed.isEmpty():
             break
         rows = rows.join(mixed, "path").join(reps.select("id", "tokens"), "id")
-        small = rows.where(F.col("outside") <= SMALL_NODE)
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-        outside = F.col("component") != F.col("main")
-        blocks = small.select("path", "id", "component", "tokens", outside.alias("outside"), own.alias("own"), F.explode(
-            F.when(outside, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))).alias("block"))
-        kind = rows.schema["id"].dataType.simpleString()
-        found.append(scratch_table(
-            blocks.groupBy("path", "block").applyInPandas(_block_pairs, f"a {kind}, b {kind}").distinct(), "candidates"))
+        small = rows.where(F.col("n_outside") <= SMALL_NODE).select(
+            "path", "id", "tokens", "blocks", (F.col("component") != F.col("main")).alias("outside"), own.alias("own"))
+        visited = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+        found.append(scratch_table(small.withColumn("block", F.explode(visited)).select(
+            "path", "block", "id", "tokens", "outside", (F.col("own") == F.col("block")).alias("here")), "leaves"))
         depth += 1
-        rows = rows.where(F.col("outside") > SMALL_NODE).select(
+        rows = rows.where(F.col("n_outside") > SMALL_NODE).select(
             "path", "id", "component", "tokens", F.explode(_branches(F.col("path"), depth)["token"]).alias("token"),
         ).select(F.xxhash64("path", "token", _token(F.col("token"))).alias("path"), "id", "component").distinct()
-    out = found[0] if found else reps.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    return reduce(DataFrame.union, found) if found else None
 
 
-def _block_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Candidates between the documents outside a node's main component and those of one block."""
-    tokens = np.frombuffer(b"".join(group["tokens"]), np.uint32).reshape(len(group), TOKENS)
-    ids, component = group["id"].to_numpy(), group["component"].to_numpy()
-    here, pairs = (group["own"] == group["block"]).to_numpy(), []
-    for i in np.flatnonzero(group["outside"]):
-        near = here & (component != component[i]) & ((tokens == tokens[i]).mean(1) >= LEAST_ESTIMATE)
-        pairs += [(min(ids[i], x), max(ids[i], x)) for x in ids[near]]
-    return pd.DataFrame(pairs, columns=["a", "b"])
+def closest_pairs(leaves: DataFrame, labels: DataFrame, partners: int) -> DataFrame:
+    """Candidate pairs (path, block, a, b) between components: for each document outside the main
+    component of a leaf its ``partners`` most similar ones by signature."""
+    kind = leaves.schema["id"].dataType.simpleString()
+
+    def closest(group: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.frombuffer(b"".join(group["tokens"]), np.uint32).reshape(len(group), TOKENS)
+        ids, component, here, pairs = group["id"].to_numpy(), group["component"].to_numpy(), group["here"].to_numpy(), []
+        for i in np.flatnonzero(group["outside"]):
+            alike = np.where(here & (component != component[i]), (tokens == tokens[i]).mean(1), 0)
+            best = np.argsort(-alike, kind="stable")[:partners]
+            pairs += [(min(ids[i], x), max(ids[i], x)) for x in ids[best[alike[best] >= LEAST_ESTIMATE]]]
+        out = pd.DataFrame(pairs, columns=["a", "b"]).drop_duplicates()
+        return out.assign(path=group["path"].iloc[0], block=group["block"].iloc[0])[["path", "block", "a", "b"]]
+
+    rows = leaves.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return rows.groupBy("path", "block").applyInPandas(closest, f"path long, block int, a {kind}, b {kind}")
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -230,10 +240,15 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     links = confirmed_links(stars.where(_alike("tokens_a", "tokens_b")).select("a", "b"), docs, text_col, id_col)
     labels = scratch_table(connected_components(links).withColumnRenamed("node", "id"), "labels")
 
-    candidates = scratch_table(unlinked_candidates(nodes.select("path", "id"), labels, reps), "candidates")
-    if not candidates.isEmpty():
-        links = links.union(confirmed_links(candidates, docs, text_col, id_col))
-        labels = connected_components(links).withColumnRenamed("node", "id")
+    leaves, partners, tested = leaf_blocks(nodes.select("path", "id"), labels, reps), PARTNERS, links
+    while leaves is not None:
+        found = scratch_table(closest_pairs(leaves, labels, partners), "closest")
+        new = confirmed_links(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), docs, text_col, id_col)
+        if new.isEmpty():
+            break
+        links, tested = links.union(new), tested.union(found.select("a", "b"))
+        labels = scratch_table(connected_components(links).withColumnRenamed("node", "id"), "labels")
+        leaves, partners = leaves.join(found.select("path", "block").distinct(), ["path", "block"], "left_semi"), 2 * partners
     classes = reps.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return sketches.join(classes, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -47,8 +47,9 @@ SHINGLE, SIMILARITY = 5, 0.75
 TOKENS, TREES = 64, 8
 #: Share of equal tokens below which a pair is no candidate: six standard errors under 0.75.
 LEAST_ESTIMATE = 0.43
-#: Most documents outside a node's largest component that are compared without branching.
-SMALL_NODE = 200
+#: Most documents outside a node's largest component that are compared without branching, and
+#: rows of the blocks they are compared with.
+SMALL_NODE, BLOCK = 1000, 2000
 #: Most similar documents of other components that a document is compared with in the first round.
 PARTNERS = 3
 #: Most rows of a list of ids that is sent to every executor.
@@ -184,12 +185,14 @@ def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFra
         rows = scratch_table(rows, f"depth-{depth}")
         sizes = rows.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("path").agg(
             F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+        # where only two documents started from a node, its first one has met the other already
         mixed = scratch_table(sizes.select(
-            "path", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("n_outside"),
-            F.ceil(F.col("n") / SMALL_NODE).cast("int").alias("blocks")).where("n_outside > 0"), "mixed")
+            "path", "n", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("n_outside"),
+            F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+            .where("n_outside > 0").where("true" if depth else "n > 2"), "mixed")
         if mixed.isEmpty():
             break
-        rows = rows.join(mixed, "path").join(reps.select("id", "tokens"), "id")
+        rows = rows.join(mixed.drop("n"), "path").join(reps.select("id", "tokens"), "id")
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         small = rows.where(F.col("n_outside") <= SMALL_NODE).select(
             "path", "id", "tokens", "blocks", (F.col("component") != F.col("main")).alias("outside"), own.alias("own"))

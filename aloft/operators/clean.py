@@ -61,11 +61,13 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 
 def canonical_struct(df: DataFrame, cols: list[str]) -> Column:
-    """The columns as one struct with floating values made canonical: -0.0 becomes 0.0, so
-    values that compare equal (and de-duplicate together) also encode alike."""
+    """The columns as one struct of canonical values. -0.0 becomes 0.0, so values that compare
+    equal (and de-duplicate together) also encode alike; timestamps become microseconds since
+    1970, so they encode alike in every session time zone."""
     kinds = dict((f.name, f.dataType.typeName()) for f in df.schema.fields)
     return F.struct(*[
-        (F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float") else F.col(c) for c in cols
+        (F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float")
+        else F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else F.col(c) for c in cols
     ])
 
 

@@ -140,9 +140,10 @@ def daily_stats(df: DataFrame, key: str, day: str, label: str = "DEP_DEL15") ->
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Sample Pearson correlation; NULL when either side has zero variance or too few rows."""
     x, y = _c(x), _c(y)
-    r = F.corr(x, y)
-    degenerate = (F.stddev_samp(x) == 0) | (F.stddev_samp(y) == 0) | r.isNull() | F.isnan(r)
-    return F.when(~degenerate, r)
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(varies & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -158,7 +159,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     for c in cols:
         complete = complete.where(F.col(c).isNotNull() & ~F.isnan(c))
-    first = complete.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).first()
+    first = complete.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols],
+                         *[(F.min(c) < F.max(c)).alias(f"_varies_{c}") for c in cols]).first()
     n = first["_n"]
     means = {c: first[c] if first[c] is not None else 0.0 for c in cols}
     centred = complete.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in cols])
@@ -170,7 +172,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         return F.col(slot[(a, b)] if (a, b) in slot else slot[(b, a)])
 
     def r_of(a: str, b: str) -> Column:
-        ok = (s(a, a) > 0) & (s(b, b) > 0) & F.lit(n >= 2)
+        # a constant column can have a tiny sum of squares, from rounding in its mean
+        ok = (s(a, a) > 0) & (s(b, b) > 0) & F.lit(bool(first[f"_varies_{a}"] and first[f"_varies_{b}"]))
         value = F.lit(1.0) if a == b else F.least(F.greatest(s(a, b) / F.sqrt(s(a, a) * s(b, b)), F.lit(-1.0)), F.lit(1.0))
         return F.when(ok, value)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from aloft.functions.casts import lenient_double
+from aloft.functions.casts import lenient_double, lenient_int
 from aloft.plans import flightdata as fd
 from aloft.sources.tables import stage_path
 
@@ -115,8 +115,8 @@ def weather_rules() -> dict[str, Column]:
         F.col("DATE"), F.lit("yyyy-MM-dd'T'HH:mm:ss")
     ).isNotNull()
     station_ok = F.col("STATION").rlike(r"^[0-9]{11}\z")
-    measures = fd.RAW_WEATHER_DOUBLES + fd.RAW_WEATHER_INTS
-    unreadable = [F.col(c).isNotNull() & lenient_double(c).isNull() for c in measures]
+    unreadable = [F.col(c).isNotNull() & lenient_double(c).isNull() for c in fd.RAW_WEATHER_DOUBLES]
+    unreadable += [F.col(c).isNotNull() & lenient_int(c).isNull() for c in fd.RAW_WEATHER_INTS]
     any_bad = unreadable[0]
     for u in unreadable[1:]:
         any_bad = any_bad | u

@@ -7,7 +7,7 @@ and one grouped count, so nothing scales with more than one shuffle of the outpu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aloft.operators import evaluate
@@ -94,3 +94,39 @@ def experiment_table(spark: SparkSession, root: str) -> DataFrame:
     ])))
     m = evaluate.classification_metrics(long, "label", "prediction", by=["experiment"])
     return m.select("experiment", "n_rows", "precision", "recall", "f05")
+
+
+def decision_thresholds_from(outputs: DataFrame) -> DataFrame:
+    """For each model the probability threshold with the best F0.5 on class 1, and what it yields.
+
+    Every probability that occurs is a candidate. Counts above a candidate are running sums over
+    distinct probabilities: within a thousandth of the probability range, plus the totals of all
+    higher thousandths. No task hence sees all rows of a model.
+    """
+    once = outputs.where(F.col("probability").isNotNull() & ~F.isnan("probability")).groupBy("model", "row_id").agg(
+        F.max("label").alias("label"), F.max("probability").alias("probability"))
+    counts = once.groupBy("model", (F.col("probability") + F.lit(0.0)).alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("late"), F.count(F.lit(1)).alias("n")
+    ).withColumn("part", F.floor(F.col("threshold") * 1000))
+    parts = counts.groupBy("model", "part").agg(F.sum("late").alias("late"), F.sum("n").alias("n"))
+    higher = Window.partitionBy("model").orderBy(F.desc("part"))
+    everything = Window.partitionBy("model")
+    parts = parts.select(
+        "model", "part", (F.sum("late").over(higher) - F.col("late")).alias("late_above"),
+        (F.sum("n").over(higher) - F.col("n")).alias("n_above"),
+        F.sum("late").over(everything).alias("all_late"), F.sum("n").over(everything).alias("n_rows"))
+    inside = Window.partitionBy("model", "part").orderBy(F.desc("threshold"))
+    tp = F.sum("late").over(inside) + F.col("late_above")
+    tried = counts.join(parts, ["model", "part"]).select(
+        "model", "threshold", "n_rows", tp.alias("tp"),
+        (F.sum("n").over(inside) + F.col("n_above") - tp).alias("fp"), (F.col("all_late") - tp).alias("fn"))
+    f05 = F.coalesce(F.try_divide(5 * F.col("tp"), 5 * F.col("tp") + 4 * F.col("fp") + F.col("fn")), F.lit(0.0))
+    best = tried.withColumn("f05", f05).groupBy("model").agg(
+        F.max(F.struct("f05", "threshold", "n_rows", "tp", "fp", "fn")).alias("b")).select("model", "b.*")
+    share = lambda other: F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col(other)), F.lit(0.0))
+    return best.select("model", "threshold", "n_rows", "tp", "fp", "fn",
+                       share("fp").alias("precision"), share("fn").alias("recall"), "f05")
+
+
+def decision_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    return decision_thresholds_from(model_outputs(spark, root))

@@ -81,3 +81,20 @@ _EXPERIMENTS = " UNION ALL ".join(
 EXPERIMENT_TABLE_SQL = f"""WITH {ALIGNED_CTE}, experiments AS ({_EXPERIMENTS})
 SELECT experiment, n_rows, precision, recall, f05
 FROM ({_fbeta(_scores(_counts("experiments", "experiment")), 0.25, "f05")})"""
+
+DECISION_THRESHOLDS_SQL = """
+WITH scored AS (
+  SELECT DISTINCT row_id, model, label, probability FROM model_outputs WHERE NOT isnan(probability)),
+tried AS (
+  SELECT model, probability AS threshold,
+         sum(label = 1) OVER above AS tp, sum(label = 0) OVER above AS fp,
+         sum(label = 1) OVER (PARTITION BY model) AS late, count(*) OVER (PARTITION BY model) AS n_rows
+  FROM scored WINDOW above AS (PARTITION BY model ORDER BY probability DESC)),
+best AS (
+  SELECT DISTINCT *, CASE WHEN tp = 0 THEN 0 ELSE 5 * tp / (5 * tp + 4 * fp + late - tp) END AS f05 FROM tried
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY f05 DESC, threshold DESC) = 1)
+SELECT model, threshold, n_rows::BIGINT AS n_rows, tp::BIGINT AS tp, fp::BIGINT AS fp, (late - tp)::BIGINT AS fn,
+       CASE WHEN tp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp = 0 THEN 0.0 ELSE tp / late END AS recall, f05::DOUBLE AS f05
+FROM best
+"""

@@ -109,8 +109,10 @@ def model_input(train: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFram
     def apply(df: DataFrame) -> DataFrame:
         filled = prepare.impute(df, means, ZERO_FILLED).withColumn("label", F.col(LABEL))
         out = model.transform(filled)
-        # The scaler keeps slot order but not slot names; carry the assembler's names over.
-        names = out.schema["_raw_features"].metadata
+        # The scaler keeps the slots' order but not their names. Carry only the names over: scaled
+        # one-hot slots are no longer binary.
+        slots = [{"idx": i, "name": n} for i, n in enumerate(slot_names(out, "_raw_features"))]
+        names = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
         return out.select("row_id", "split", "label", F.col("features").alias("features", metadata=names))
 
     return apply(train), apply(other)
@@ -153,24 +155,16 @@ def scored(model, df: DataFrame, threshold: float = 0.5) -> DataFrame:
                                       F.when(p1 >= threshold, 1.0).otherwise(0.0).alias("prediction"))
 
 
-def f05(predictions: DataFrame) -> float:
-    return evaluate.classification_metrics(predictions).first()["f05"]
-
-
-# Small grids for the registered searches; the full published grids are presets below.
+# Every combination of these values is searched. Thresholds share one fit.
 SEARCH_GRIDS = {
-    "logistic": {"regParam": [0.01, 0.1], "elasticNetParam": [1.0], "maxIter": [5], "threshold": [0.3]},
-    "forest": {"maxDepth": [5, 10], "numTrees": [32]},
-    "gbt": {"maxDepth": [5], "minInfoGain": [0.0, 0.2], "maxBins": [32], "maxIter": [10]},
-    "mlp": {"maxIter": [50], "hidden": [[26]], "blockSize": [32, 64], "solver": ["l-bfgs"]},
-}
-FULL_GRIDS = {
     "logistic": {"threshold": [0.3, 0.5, 0.8], "regParam": [0.01, 0.1, 0.5, 1.0, 2.0],
                  "elasticNetParam": [0.0, 0.25, 0.5, 0.75, 1.0], "maxIter": [1, 5, 10, 20, 50]},
     "forest": {"maxDepth": [5, 10], "numTrees": [32, 64, 128]},
     "gbt": {"maxDepth": [5, 10], "minInfoGain": [0.0, 0.2, 0.4], "maxBins": [32, 64]},
     "mlp": {"maxIter": [50, 100, 200], "hidden": [[26], [26, 26]], "blockSize": [32, 64], "solver": ["gd", "l-bfgs"]},
 }
+# Most labelled rows of a fold that a search fits on; the choice is refitted on all of them.
+SEARCH_ROWS = 5_000
 FINAL_PARAMS = {
     "logistic": {"regParam": 0.01, "elasticNetParam": 1.0, "maxIter": 5, "threshold": 0.3},
     "forest": {"maxDepth": 10, "numTrees": 32},
@@ -179,24 +173,58 @@ FINAL_PARAMS = {
 }
 
 
-def fit_and_score(family: str, undersample: bool = False):
-    def run(train: DataFrame, val: DataFrame, params: dict) -> float:
-        params = dict(params)
-        threshold = params.pop("threshold", 0.5)
-        rows = sampling.undersample(train, LABEL, "row_id", training.SEED) if undersample else train
-        train_in, val_in = model_input(rows, val)
-        model = estimator(family, **with_mlp_layers(train_in, params)).fit(train_in)
-        return f05(scored(model, val_in, threshold))
-    return run
+def fold_input(folds: DataFrame, fold: int, undersample: bool, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Cached model input of one fold: training rows, at most about ``max_rows`` of them, drawn
+    by row id, and all validation rows."""
+    part = folds.where(F.col("fold") == fold)
+    train = part.where(F.col("role") == "train")
+    if undersample:
+        train = sampling.undersample(train, LABEL, "row_id", training.SEED)
+    share = max_rows / max(train.count(), 1)
+    if share < 1:
+        train = train.where(sampling.uniform("row_id", training.SEED, "search") < share)
+    own, other = model_input(train, part.where(F.col("role") == "val"))
+    return own.coalesce(2).cache(), other.coalesce(8).cache()
 
 
-def tune(spark: SparkSession, root: str, family: str, undersample: bool = False) -> DataFrame:
-    """Grid search over the five blocked time folds of the training rows, by F0.5 on class 1."""
-    table = build_feature_table(spark, root)
-    folds = training.blocked_folds_from(table.where("split = 'train'")).cache()
-    grid = validation.param_grid(SEARCH_GRIDS[family])
-    metrics = validation.grid_search(spark, folds, fit_and_score(family, undersample), grid, list(range(5)))
-    return metrics.withColumns({"family": F.lit(family), "undersampled": F.lit(undersample)})
+def threshold_scores(model, val: DataFrame, thresholds: list[float]) -> list[float]:
+    """F0.5 on class 1 at each threshold, from one pass over the scored rows."""
+    p1, late = vector_to_array("probability")[1], F.col("label") == 1
+    sums = [F.struct(*[F.count_if(x).alias(n) for n, x in (
+        ("tp", late & (p1 >= t)), ("fp", ~late & (p1 >= t)), ("fn", late & (p1 < t)))]) for t in thresholds]
+    found = model.transform(val).agg(F.array(*sums).alias("s")).first()["s"]
+    return [5 * s["tp"] / (5 * s["tp"] + 4 * s["fp"] + s["fn"]) if s["tp"] else 0.0 for s in found]
+
+
+def tune(spark: SparkSession, root: str, family: str, undersample: bool = False,
+         max_rows: int = SEARCH_ROWS) -> DataFrame:
+    """Grid search over the five blocked time folds of the training rows, by F0.5 on class 1.
+
+    Stored as a stage table; a search runs once per application and inputs, since the final fits
+    ask for its choice again.
+    """
+    path = stage_path(spark, root, f"search_{family}{'_undersampled' * undersample}_{max_rows}")
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _BUILT:
+        table = build_feature_table(spark, root)
+        folds = training.blocked_folds_from(table.where("split = 'train'")).cache()
+        inputs = {f: fold_input(folds, f, undersample, max_rows) for f in range(5)}
+
+        def fit(train: DataFrame, params: dict):
+            return estimator(family, **with_mlp_layers(train, params)).fit(train)
+
+        found = validation.grid_search(spark, inputs, fit, threshold_scores, SEARCH_GRIDS[family])
+        found = found.withColumns({"family": F.lit(family), "undersampled": F.lit(undersample)})
+        found.write.mode("overwrite").parquet(path)
+        for df in (folds, *(x for pair in inputs.values() for x in pair)):
+            df.unpersist()
+        _BUILT.add(key)
+    return spark.read.parquet(path)
+
+
+def chosen_params(spark: SparkSession, root: str, family: str, undersample: bool) -> dict:
+    """The combination that the search likes best."""
+    return validation.param_grid(SEARCH_GRIDS[family])[validation.select_best(tune(spark, root, family, undersample))]
 
 
 def tune_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -215,16 +243,18 @@ def tune_mlp(spark: SparkSession, root: str) -> DataFrame:
     return tune(spark, root, "mlp", undersample=True)
 
 
-def final_models(spark: SparkSession, root: str):
-    """Fit every family with its chosen parameters on all training rows, with and without
-    undersampling; yield (name, model, holdout input, threshold, training input)."""
+def final_models(spark: SparkSession, root: str, families: tuple[str, ...] = ("logistic", "forest", "gbt", "mlp"),
+                 search: bool = False):
+    """Fit every family on all training rows, with and without undersampling; yield (name, model,
+    holdout input, threshold, training input). Parameters are those of :data:`FINAL_PARAMS`, or
+    with ``search`` those that a search over the folds picks."""
     table = build_feature_table(spark, root)
     train, test = table.where("split = 'train'"), table.where("split = 'test'")
-    for family in ["logistic", "forest", "gbt", "mlp"]:
+    for family in families:
         for under in (False, True):
-            params = dict(FINAL_PARAMS[family])
+            params = chosen_params(spark, root, family, under) if search else dict(FINAL_PARAMS[family])
             threshold = params.pop("threshold", 0.5)
-            if under:
+            if under and not search:
                 threshold = 0.5
             rows = sampling.undersample(train, LABEL, "row_id", training.SEED) if under else train
             train_in, test_in = model_input(rows, test)
@@ -280,9 +310,7 @@ def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def feature_importance_report(spark: SparkSession, root: str, minimum: float = 0.01) -> DataFrame:
     """Importances of the tree models' features of at least ``minimum``, largest first."""
     rows = []
-    for name, model, _, _, train_in in final_models(spark, root):
-        if not hasattr(model, "featureImportances"):
-            continue
+    for name, model, _, _, train_in in final_models(spark, root, ("forest", "gbt")):
         names = slot_names(train_in.select("features"), "features")
         for i, v in enumerate(model.featureImportances.toArray()):
             if v >= minimum:
@@ -292,11 +320,12 @@ def feature_importance_report(spark: SparkSession, root: str, minimum: float = 0
 
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Final fits of all eight models, holdout scores, and the four voting rules, in one table."""
+    """Search each family over the time folds, with and without undersampling, refit the choices
+    on all training rows, and score all eight models and the four voting rules on the holdout."""
     from aloft.plans import ensemble
 
     scores = None
-    for name, model, test_in, threshold, _ in final_models(spark, root):
+    for name, model, test_in, threshold, _ in final_models(spark, root, search=True):
         s = scored(model, test_in, threshold).select("row_id", "label", F.lit(name).alias("model"), "prediction",
                                                       "probability")
         scores = s if scores is None else scores.unionByName(s)
@@ -322,5 +351,13 @@ def top_contributions_of(contributions: DataFrame, k: int = 5, minimum: float =
     return contributions.select("row_id", pos.alias("top_positive"), neg.alias("top_negative"))
 
 
+def top_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """The largest saved feature contributions of every scored row, for reporting."""
+    saved = fd.read(spark, root, "feature_contributions").where("contribution is not null and not isnan(contribution)")
+    once = saved.groupBy("row_id", "feature").agg(F.max("contribution").alias("value"))
+    return top_contributions_of(once.groupBy("row_id").agg(
+        F.array_sort(F.collect_list(F.struct("feature", "value"))).alias("contributions")))
+
+
 def write_scores(spark: SparkSession, root: str) -> DataFrame:
     return write_stage(score_flights(spark, root), stage_path(spark, root, "scores_logistic"))

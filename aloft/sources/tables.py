@@ -86,17 +86,11 @@ def stage_path(spark: SparkSession, inputs: str, name: str) -> str:
     different inputs never overwrite each other's stages and a rerun over the same inputs
     replaces them.
     """
-    digest = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:12]
+    where = inputs if "://" in inputs else os.path.abspath(inputs)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/aloft-stages/{digest}/{name}"
 
 
-def run_path(spark: SparkSession, inputs: str, name: str) -> str:
-    """Stage folder scoped to this Spark application: a stream's checkpoint and output table
-    there are resumed by later runs in the same application and never mixed with another
-    application's state."""
-    return f"{stage_path(spark, inputs, name)}/app={spark.sparkContext.applicationId}"
-
-
 def write_stage(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aloft.operators.clean import keep_labelled, row_digest
 from aloft.plans import flightdata as fd
 from aloft.plans.reports import daily_airport_stats_from
-from aloft.sources.tables import run_path, stream_source, table
+from aloft.sources.tables import stage_path, stream_source, table
 from aloft.streaming import keyed_log
 
 DAILY_KEYS = ["role", "airport", "day"]
@@ -57,7 +57,7 @@ def stream_clean_flights(spark: SparkSession, root: str) -> DataFrame:
     """Clean flights continuously as flight files arrive; same rows as the batch cleaning."""
     source = stream_source(table(root, "flights"))
     schema = fd.read(spark, root, "flights").schema
-    base = run_path(spark, root, "stream_clean_flights")
+    base = stage_path(spark, root, "stream_clean_flights")
     return run_clean_stream(spark, source, schema, fd.station_lookup_frame(spark, root), f"{base}/table",
                             f"{base}/_checkpoint", fd.lookup_bound(spark, root))
 
@@ -94,7 +94,7 @@ def run_daily_stats_stream(
 def stream_daily_airport_stats(spark: SparkSession, root: str) -> DataFrame:
     source = stream_source(table(root, "flights"))
     schema = fd.read(spark, root, "flights").schema
-    base = run_path(spark, root, "stream_daily_airport_stats")
+    base = stage_path(spark, root, "stream_daily_airport_stats")
     return run_daily_stats_stream(spark, source, schema, fd.station_lookup_frame(spark, root), f"{base}/table",
                                   f"{base}/_checkpoint", fd.lookup_bound(spark, root))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aloft.functions.casts import lenient_double, lenient_int
 from aloft.functions.timeops import local_to_utc
 from aloft.plans import flightdata as fd
-from aloft.sources.tables import run_path, stream_source, table
+from aloft.sources.tables import stage_path, stream_source, table
 from aloft.streaming import keyed_log
 
 KEYS = ["icao", "bucket_utc"]
@@ -55,6 +55,6 @@ def run_hourly_stream(
 def stream_hourly_weather(spark: SparkSession, root: str) -> DataFrame:
     source = stream_source(table(root, "weather"))
     schema = fd.read(spark, root, "weather").schema
-    base = run_path(spark, root, "stream_hourly_weather")
+    base = stage_path(spark, root, "stream_hourly_weather")
     return run_hourly_stream(spark, source, schema, fd.station_lookup_frame(spark, root), f"{base}/table",
                              f"{base}/_checkpoint", fd.lookup_bound(spark, root))

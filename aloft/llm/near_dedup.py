@@ -214,7 +214,10 @@ def closest_pairs(leaves: DataFrame, labels: DataFrame, partners: int) -> DataFr
     def closest(group: pd.DataFrame) -> pd.DataFrame:
         tokens = np.frombuffer(b"".join(group["tokens"]), np.uint32).reshape(len(group), TOKENS)
         ids, component, here, pairs = group["id"].to_numpy(), group["component"].to_numpy(), group["here"].to_numpy(), []
-        for i in np.flatnonzero(group["outside"]):
+        outside = group["outside"].to_numpy(bool)
+        if not outside.all():  # some have joined the main component since the leaves were cut
+            outside &= component != component[~outside][0]
+        for i in np.flatnonzero(outside):
             alike = np.where(here & (component != component[i]), (tokens == tokens[i]).mean(1), 0)
             best = np.argsort(-alike, kind="stable")[:partners]
             pairs += [(min(ids[i], x), max(ids[i], x)) for x in ids[best[alike[best] >= LEAST_ESTIMATE]]]

@@ -11,13 +11,12 @@ Nodes are searched without ever listing all their pairs:
 1. Each node's first document is compared with the others. Groups of copies, however large, fall
    into one component here, at a cost in proportion to their size.
 2. Nodes whose documents are all in one component have nothing left to add. In the others,
-   signatures of documents outside the largest component are compared with all the rest, in
-   blocks, and each goes on with its most similar partners from other components. Rounds with
-   twice as many partners follow until one confirms no further link.
+   documents outside the largest component are compared with all the rest, in blocks: signatures
+   tell which documents have a look-alike in another component, and the full shingle sets of
+   these are intersected. A block returns only as many links as join its components, never all.
 3. Where too many lie outside, as under a passage that thousands of unrelated documents quote,
-   documents first branch into child nodes by further minwise tokens, each chosen with a
-   probability that keeps the expected number of meetings of linked documents at one or more,
-   while unrelated ones part ways.
+   documents first branch into child nodes by further minwise tokens, drawn so that linked
+   documents are expected to meet in :data:`MEETINGS` children, while unrelated ones part ways.
 
 Signatures only find candidates. Every link is confirmed on the full shingle sets.
 
@@ -43,15 +42,19 @@ from aloft.sources.tables import bounded_broadcast, read_table, scratch_table, t
 
 #: Words in a shingle, and the least share of the union that linked sets have in common.
 SHINGLE, SIMILARITY = 5, 0.75
-#: Minwise tokens of a signature, and how many of them start a tree.
-TOKENS, TREES = 64, 8
-#: Share of equal tokens below which a pair is no candidate: six standard errors under 0.75.
-LEAST_ESTIMATE = 0.43
+#: Minwise tokens of a signature, and how many of them start a tree. The latter are kept whole, of
+#: all others and these the last byte is, which tells unequal ones apart in 255 of 256 cases.
+TOKENS, TREES = 256, 8
+#: Share of equal tokens below which a pair is no candidate: five standard errors under 0.75.
+#: Documents that merely quote the same long passage mostly lie below it.
+LEAST_ESTIMATE = 0.61
 #: Most documents outside a node's largest component that are compared without branching, and
 #: rows of the blocks they are compared with.
-SMALL_NODE, BLOCK = 1000, 2000
-#: Most similar documents of other components that a document is compared with in the first round.
-PARTNERS = 3
+SMALL_NODE, BLOCK = 4000, 4000
+#: Expected number of child nodes in which two linked documents of a node meet again.
+MEETINGS = 1.5
+#: Shingles whose occurrences a block counts at a time.
+COLUMNS = 4096
 #: Most rows of a list of ids that is sent to every executor.
 BROADCAST_IDS = 2_000_000
 
@@ -93,14 +96,15 @@ def shingles(text: bytes | None, hashes: dict[bytes, int] | None = None) -> np.n
 def signature(found: np.ndarray) -> np.ndarray:
     """Smallest value of the set under each of :data:`TOKENS` orders."""
     low, best = _mixed(found).astype(np.uint32), np.full(TOKENS, 2**32 - 1, np.uint32)
-    for i in range(0, len(low), 2048):
-        best = np.minimum(best, (low[i : i + 2048] * _FACTORS + _OFFSETS).min(1))
+    for i in range(0, len(low), 512):
+        best = np.minimum(best, (low[i : i + 512] * _FACTORS + _OFFSETS).min(1))
     return best
 
 
 def document_sketches(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``tokens`` of each document;
-    the latter two are null for empty sets."""
+    """``id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``starts`` (the tokens that start
+    trees) and ``tokens`` (the last byte of every token) of each document; the latter three are
+    null for empty sets."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -108,18 +112,14 @@ def document_sketches(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
         hashes = _WordHashes()
         for batch in batches:
             sets = [shingles(t, hashes) for t in batch["text"]]
+            tokens = [signature(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "id": batch["id"], "n_shingles": [len(s) for s in sets],
                 "set_key": [xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "tokens": [signature(s).tobytes() if len(s) else None for s in sets]})
+                "starts": [None if t is None else t[:TREES].tobytes() for t in tokens],
+                "tokens": [None if t is None else t.astype(np.uint8).tobytes() for t in tokens]})
 
-    return texts.mapInPandas(sketch, f"id {kind}, n_shingles long, set_key binary, tokens binary")
-
-
-def _token(i: Column | int) -> Column:
-    """The ``i``-th minwise token in the binary column ``tokens``."""
-    i = F.lit(i) if isinstance(i, int) else i
-    return F.col("tokens").substr(i * 4 + 1, F.lit(4))
+    return texts.mapInPandas(sketch, f"id {kind}, n_shingles long, set_key binary, starts binary, tokens binary")
 
 
 @F.pandas_udf(BooleanType())
@@ -127,8 +127,8 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two signatures agree often enough for a candidate pair."""
     if not len(a):
         return pd.Series(dtype="bool")
-    x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(len(a), TOKENS) for s in (a, b))
-    return pd.Series((x == y).mean(1) >= LEAST_ESTIMATE)
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(a), TOKENS) for s in (a, b))
+    return pd.Series(np.count_nonzero(x == y, axis=1) >= LEAST_ESTIMATE * TOKENS)
 
 
 @F.pandas_udf(BooleanType())
@@ -149,28 +149,33 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
 def confirmed_links(pairs: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) of document ids that are linked on full sets."""
     pairs = scratch_table(pairs.distinct(), "pairs")
-    ids = scratch_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
+    sets = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs, text_col, id_col)
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return scratch_table(both.where(_linked("set_a", "set_b")).select("a", "b").distinct(), "confirmed")
+
+
+def full_sets(ids: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``id`` and ``found`` (the whole shingle set) of the documents in ``ids``."""
+    ids = scratch_table(ids.distinct(), "ids")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "found": [shingles(t, hashes).tobytes() for t in batch["text"]]})
 
-    sets = texts.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi")
-    sets = scratch_table(sets.mapInPandas(full_sets, f"id {kind}, found binary"), "sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return scratch_table(both.where(_linked("set_a", "set_b")).select("a", "b").distinct(), "confirmed")
+    texts = texts.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi").dropDuplicates(["id"])
+    return scratch_table(texts.mapInPandas(hashed, f"id {kind}, found binary"), "sets")
 
 
 def _branches(path: Column, depth: int) -> Column:
     """Minwise tokens by which a document goes on from the node ``path``: each with probability
-    ``1 / (SIMILARITY * TOKENS)``, the same choice for every document in the node. The last
+    ``MEETINGS / (SIMILARITY * TOKENS)``, the same choice for every document in the node. The last
     condition keeps a node from dying out: one token is always chosen."""
     picks = F.transform(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.struct(
         (F.pmod(F.xxhash64(path, i, F.lit(depth)), F.lit(1_000_000)) / 1e6).alias("draw"), i.alias("token")))
-    chosen = F.filter(picks, lambda p: p["draw"] < 1 / (SIMILARITY * TOKENS))
+    chosen = F.filter(picks, lambda p: p["draw"] < MEETINGS / (SIMILARITY * TOKENS))
     return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.array_min(picks)))
 
 
@@ -202,30 +207,74 @@ def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFra
         depth += 1
         rows = rows.where(F.col("n_outside") > SMALL_NODE).select(
             "path", "id", "component", "tokens", F.explode(_branches(F.col("path"), depth)["token"]).alias("token"),
-        ).select(F.xxhash64("path", "token", _token(F.col("token"))).alias("path"), "id", "component").distinct()
+        ).select(F.xxhash64("path", "token", F.col("tokens").substr(F.col("token") + 1, F.lit(1))).alias("path"), "id", "component").distinct()
     return reduce(DataFrame.union, found) if found else None
 
 
-def closest_pairs(leaves: DataFrame, labels: DataFrame, partners: int) -> DataFrame:
-    """Candidate pairs (path, block, a, b) between components: for each document outside the main
-    component of a leaf its ``partners`` most similar ones by signature."""
+def look_alikes(leaves: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``leaves`` whose documents have a similar signature in another component, as
+    ``path, block, id, component, outside, here``."""
     kind = leaves.schema["id"].dataType.simpleString()
 
-    def closest(group: pd.DataFrame) -> pd.DataFrame:
-        tokens = np.frombuffer(b"".join(group["tokens"]), np.uint32).reshape(len(group), TOKENS)
-        ids, component, here, pairs = group["id"].to_numpy(), group["component"].to_numpy(), group["here"].to_numpy(), []
-        outside = group["outside"].to_numpy(bool)
-        if not outside.all():  # some have joined the main component since the leaves were cut
-            outside &= component != component[~outside][0]
-        for i in np.flatnonzero(outside):
-            alike = np.where(here & (component != component[i]), (tokens == tokens[i]).mean(1), 0)
-            best = np.argsort(-alike, kind="stable")[:partners]
-            pairs += [(min(ids[i], x), max(ids[i], x)) for x in ids[best[alike[best] >= LEAST_ESTIMATE]]]
-        out = pd.DataFrame(pairs, columns=["a", "b"]).drop_duplicates()
-        return out.assign(path=group["path"].iloc[0], block=group["block"].iloc[0])[["path", "block", "a", "b"]]
+    def similar(group: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.frombuffer(b"".join(group["tokens"]), np.uint8).reshape(len(group), TOKENS)
+        component, here = group["component"].to_numpy(), group["here"].to_numpy(bool)
+        keep = np.zeros(len(group), bool)
+        for i in np.flatnonzero(group["outside"]):
+            alike = here & (component != component[i])
+            alike[alike] = np.count_nonzero(tokens[alike] == tokens[i], axis=1) >= LEAST_ESTIMATE * TOKENS
+            keep |= alike
+            keep[i] |= alike.any()
+        return group.loc[keep, ["path", "block", "id", "component", "outside", "here"]]
 
     rows = leaves.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return rows.groupBy("path", "block").applyInPandas(closest, f"path long, block int, a {kind}, b {kind}")
+    return rows.groupBy("path", "block").applyInPandas(
+        similar, f"path long, block int, id {kind}, component {kind}, outside boolean, here boolean")
+
+
+def common_shingles(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """How many elements the sets at ``rows`` share with each of ``sets``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(rows), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has[rows] @ has.T
+    return common
+
+
+def joining_links(suspects: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) on full sets that join the components within each block of ``suspects``."""
+    kind = suspects.schema["id"].dataType.simpleString()
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        found = [np.frombuffer(x, np.uint64) for x in group["found"]]
+        ids, here, component = group["id"].to_numpy(), group["here"].to_numpy(bool), group["component"].to_numpy().copy()
+        sizes, rows, links = np.array([len(x) for x in found]), np.flatnonzero(group["outside"]), []
+        for i, common in zip(rows, common_shingles(found, rows), strict=True):
+            linked = here & (100 * common >= round(100 * SIMILARITY) * (sizes[i] + sizes - common))
+            while (others := np.flatnonzero(linked & (component != component[i]))).size:
+                links.append((ids[i], ids[others[0]]))
+                component[component == component[others[0]]] = component[i]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return suspects.join(sets, "id").groupBy("path", "block").applyInPandas(join, f"a {kind}, b {kind}")
+
+
+def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``labels`` (id, component) after ``links`` (a, b) have joined some of them."""
+    of = lambda end: F.coalesce(f"component_{end}", end)
+    ends = links.join(labels.toDF("a", "component_a"), "a", "left").join(labels.toDF("b", "component_b"), "b", "left")
+    joined = scratch_table(connected_components(ends.select(of("a"), of("b"))).toDF("component", "to"), "joined")
+    known = labels.join(joined, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+    fresh = joined.toDF("id", "component").join(labels, "id", "left_anti").select("id", "component")
+    return scratch_table(known.union(fresh), "labels")
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -234,9 +283,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     sketches = scratch_table(document_sketches(docs, text_col, id_col), "sketches")
     reps = scratch_table(
         sketches.where("set_key is not null and id is not null").groupBy("set_key")
-        .agg(F.min(F.struct("id", "tokens")).alias("first")).select("set_key", "first.id", "first.tokens"), "classes")
+        .agg(F.min(F.struct("id", "starts", "tokens")).alias("first")).select("set_key", "first.*"), "classes")
 
-    trees = F.array(*[F.xxhash64(F.lit(i), _token(i)) for i in range(TREES)])
+    trees = F.array(*[F.xxhash64(F.lit(i), F.col("starts").substr(4 * i + 1, 4)) for i in range(TREES)])
     nodes = reps.select("id", F.explode(trees).alias("path"))
     shared = nodes.groupBy("path").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     nodes = scratch_table(nodes.join(shared.drop("n"), "path"), "nodes")
@@ -246,15 +295,11 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     links = confirmed_links(stars.where(_alike("tokens_a", "tokens_b")).select("a", "b"), docs, text_col, id_col)
     labels = scratch_table(connected_components(links).withColumnRenamed("node", "id"), "labels")
 
-    leaves, partners, tested = leaf_blocks(nodes.select("path", "id"), labels, reps), PARTNERS, links
-    while leaves is not None:
-        found = scratch_table(closest_pairs(leaves, labels, partners), "closest")
-        new = confirmed_links(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), docs, text_col, id_col)
-        if new.isEmpty():
-            break
-        links, tested = links.union(new), tested.union(found.select("a", "b"))
-        labels = scratch_table(connected_components(links).withColumnRenamed("node", "id"), "labels")
-        leaves, partners = leaves.join(found.select("path", "block").distinct(), ["path", "block"], "left_semi"), 2 * partners
+    leaves = leaf_blocks(nodes.select("path", "id"), labels, reps)
+    if leaves is not None:
+        suspects = scratch_table(look_alikes(leaves, labels), "suspects")
+        sets = full_sets(suspects.select("id"), docs, text_col, id_col)
+        labels = merged_components(labels, scratch_table(joining_links(suspects, sets).distinct(), "joining"))
     classes = reps.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     return sketches.join(classes, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -42,8 +42,8 @@ from aloft.sources.tables import bounded_broadcast, read_table, scratch_table, t
 
 #: Words in a shingle, and the least share of the union that linked sets have in common.
 SHINGLE, SIMILARITY = 5, 0.75
-#: Minwise tokens of a signature, and how many of them start a tree. The latter are kept whole, of
-#: all others and these the last byte is, which tells unequal ones apart in 255 of 256 cases.
+#: Minwise tokens of a signature, and how many of them start a tree. Those that start trees are kept
+#: whole. To compare signatures, the last byte of every token is enough.
 TOKENS, TREES = 256, 8
 #: Share of equal tokens below which a pair is no candidate: five standard errors under 0.75.
 #: Documents that merely quote the same long passage mostly lie below it.

@@ -6,8 +6,9 @@ None of them runs a window over the whole table in one task:
   partition, with partition offsets from a table that has one row per partition;
 * trailing rates first aggregate to one row per (key, time) — their size is set by the
   number of distinct times, not by the number of events — and run the range frame there;
-* previous-event columns use a window per entity (one aircraft's legs), and rows without an
-  entity bypass the window instead of forming one giant NULL group.
+* previous-event columns and running totals use a window per entity and span of time (one
+  aircraft's legs of a month) and carry values over from span to span; rows without an entity are
+  spread by hash instead of forming one giant NULL group.
 """
 
 from __future__ import annotations
@@ -67,22 +68,44 @@ def trailing_rate(
 
 
 def previous_values(
-    df: DataFrame, entity: str, order: list[Column], cols: dict[str, Column | str], exists: str = "_has_prev",
+    df: DataFrame, entity: str, order: list[str], cols: dict[str, str], span: Column, exists: str = "_has_prev",
 ) -> DataFrame:
     """Add the previous row's values per entity: ``cols = {new_name: source column}``.
 
-    ``exists`` is 1 when a previous row exists. Rows with a NULL entity get NULLs without
-    entering the window.
+    ``exists`` is 1 when a previous row exists. ``span`` never falls as the rows advance in
+    ``order`` (a month's number, say): each entity is split by it, so one that holds a large share
+    of all rows still spreads over many tasks. The first row of a span takes its values from the
+    entity's last row before it. Rows with a NULL entity have no previous row and are spread by hash.
     """
-    w = Window.partitionBy(entity).orderBy(*order)
-    exprs = {new: F.lag(F.col(src) if isinstance(src, str) else src, 1).over(w) for new, src in cols.items()}
-    exprs[exists] = F.lag(F.lit(1), 1).over(w)
-    keyed = df.where(F.col(entity).isNotNull()).withColumns(exprs)
-    types = dict((f.name, f.dataType) for f in keyed.schema.fields)
-    unkeyed = df.where(F.col(entity).isNull()).withColumns(
-        {new: F.lit(None).cast(types[new]) for new in exprs}
-    )
-    return keyed.unionByName(unkeyed)
+    values = F.struct(*[F.col(src).alias(new) for new, src in cols.items()], F.lit(1).alias(exists))
+    known = F.col(entity).isNotNull()
+    spans = df.withColumn("_span", F.when(known, span.cast("long")).otherwise(F.xxhash64(*order)))
+    w = Window.partitionBy(entity, "_span").orderBy(*order)
+    rows = spans.withColumns({"_before": F.when(known, F.lag(values, 1).over(w)), "_next": F.lead(F.lit(1), 1).over(w)})
+    lasts = rows.where(known & F.col("_next").isNull()).select(entity, "_span", values.alias("_last"))
+    carried = lasts.select(F.col(entity).alias("_entity"), F.col("_span").alias("_in"),
+                           F.lag("_last", 1).over(Window.partitionBy(entity).orderBy("_span")).alias("_carried"))
+    out = rows.join(carried, (F.col(entity) == F.col("_entity")) & (F.col("_span") == F.col("_in")), "left")
+    before = F.coalesce("_before", "_carried")
+    return out.withColumns({new: before[new] for new in [*cols, exists]}).drop(
+        "_span", "_before", "_next", "_entity", "_in", "_carried")
+
+
+def running_total(
+    df: DataFrame, entity: str, order: list[str], span: Column, value: str, name: str,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the entity's rows up to and including this one.
+
+    Entities are split by ``span`` as in :func:`previous_values`; totals of earlier spans come from a
+    table with one row per entity and span. ``df`` is read twice, so pass a stored table.
+    """
+    spans = df.withColumn("_span", span.cast("long"))
+    earlier = Window.partitionBy(entity).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spans.groupBy(entity, "_span").agg(F.sum(value).alias("_sum")).select(
+        entity, "_span", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    own = Window.partitionBy(entity, "_span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = spans.withColumn(name, F.sum(value).over(own)).join(starts, [entity, "_span"])
+    return out.withColumn(name, F.col(name) + F.col("_start")).drop("_span", "_start")
 
 
 def upstream_delay_flag(

@@ -7,7 +7,7 @@ cutoff unless a job says it keeps the window as originally coded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.functions.timeops import clock_minute, day_from_text, shift_seconds
@@ -52,31 +52,49 @@ def carrier_delay_weighted_share(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------------------ previous leg
 
 LEG_ORDER = ["dep_utc", "arr_utc", "ORIGIN", "DEST"]
+# Legs of one aircraft that share times and airports stand in this order.
+LEG_TIES = ["CRS_DEP_TIME", "CRS_ARR_TIME", "DEP_DEL15", "ARR_DELAY"]
 
 
-def previous_legs(clean: DataFrame) -> DataFrame:
+def leg_span() -> Column:
+    """Number of the 30-day span that a leg departs in."""
+    return F.floor(F.unix_seconds("dep_utc") / (30 * DAY_SECONDS))
+
+
+def previous_legs(clean: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Each flight with its aircraft's previous leg and the turnaround gap in minutes."""
     exact_dep = fd.flight_time_columns(grain="minute")["dep_utc"]
     exact_arr = shift_seconds("arr_utc", clock_minute("CRS_ARR_TIME") * 60)
     legs = clean.withColumns({"_exact_dep": exact_dep, "_exact_arr": exact_arr})
-    prev = previous_values(legs, "TAIL_NUM", [F.col(c) for c in LEG_ORDER], {
+    prev = previous_values(legs, "TAIL_NUM", order or LEG_ORDER + LEG_TIES, {
         "prev_origin": "ORIGIN", "prev_dest": "DEST", "prev_cutoff_utc": "cutoff_utc",
         "prev_dep_del15": "DEP_DEL15", "prev_arr_delay": "ARR_DELAY", "_prev_arr": "arr_utc",
         "_prev_exact_dep": "_exact_dep", "_prev_exact_arr": "_exact_arr",
-    })
+    }, leg_span())
     gap = F.floor((F.unix_seconds("dep_utc") - F.unix_seconds("_prev_arr")) / 60).cast("long")
     return prev.withColumn("gap_minutes", gap)
 
 
+def carried_over() -> Column:
+    """1 when the previous leg of :func:`previous_legs` handed its delay on, else 0."""
+    return upstream_delay_flag(F.col("_has_prev"), F.col("prev_dep_del15"), F.col("prev_dest"), F.col("ORIGIN"),
+                               F.col("gap_minutes"), F.col("prev_arr_delay"))
+
+
+def carried_over_known() -> Column:
+    """The same using only what is known at the cutoff: the previous label once its exact
+    departure plus 15 minutes has passed, its arrival delay once it has landed."""
+    cutoff = F.unix_seconds("cutoff_utc")
+    label = F.when(F.unix_seconds("_prev_exact_dep") + 15 * 60 <= cutoff, F.col("prev_dep_del15")).otherwise(0.0)
+    delay = F.when(F.unix_seconds("_prev_exact_arr") + F.col("prev_arr_delay") * 60 <= cutoff,
+                   F.col("prev_arr_delay")).otherwise(0.0)
+    return upstream_delay_flag(F.col("_has_prev"), label, F.col("prev_dest"), F.col("ORIGIN"), F.col("gap_minutes"), delay)
+
+
 def previous_leg_frame(clean: DataFrame) -> DataFrame:
-    legs = previous_legs(clean)
-    flag = upstream_delay_flag(
-        F.col("_has_prev"), F.col("prev_dep_del15"), F.col("prev_dest"), F.col("ORIGIN"),
-        F.col("gap_minutes"), F.col("prev_arr_delay"),
-    )
-    return legs.select(
+    return previous_legs(clean).select(
         "TAIL_NUM", "ORIGIN", "DEST", "dep_utc", "cutoff_utc", "DEP_DEL15", "prev_origin", "prev_dest",
-        "prev_cutoff_utc", "prev_dep_del15", "prev_arr_delay", "gap_minutes", flag.alias("prev_flight_delayed"),
+        "prev_cutoff_utc", "prev_dep_del15", "prev_arr_delay", "gap_minutes", carried_over().alias("prev_flight_delayed"),
     )
 
 
@@ -88,17 +106,8 @@ def previous_leg_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upstream_delay_flag_known_from(clean: DataFrame) -> DataFrame:
-    """The carry-over flag using only what is known at the cutoff: the previous label once its
-    exact departure plus 15 minutes has passed, its arrival delay once it has landed."""
-    legs = previous_legs(clean)
-    cutoff = F.unix_seconds("cutoff_utc")
-    label_known = F.when(F.unix_seconds("_prev_exact_dep") + 15 * 60 <= cutoff, F.col("prev_dep_del15")).otherwise(0.0)
-    delay_known = F.when(
-        F.unix_seconds("_prev_exact_arr") + F.col("prev_arr_delay") * 60 <= cutoff, F.col("prev_arr_delay")
-    ).otherwise(0.0)
-    flag = upstream_delay_flag(F.col("_has_prev"), label_known, F.col("prev_dest"), F.col("ORIGIN"),
-                               F.col("gap_minutes"), delay_known)
-    return legs.select("TAIL_NUM", "ORIGIN", "dep_utc", "cutoff_utc", flag.alias("prev_flight_delayed_known"))
+    return previous_legs(clean).select("TAIL_NUM", "ORIGIN", "dep_utc", "cutoff_utc",
+                                       carried_over_known().alias("prev_flight_delayed_known"))
 
 
 def upstream_delay_flag_known(spark: SparkSession, root: str) -> DataFrame:
@@ -225,12 +234,13 @@ def pagerank_top40(spark: SparkSession, root: str) -> DataFrame:
 FORECAST_HORIZON_DAYS = 200
 
 
-def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Per-origin additive forecasts of the lagged daily delay rate, fitted before the holdout."""
+def forecast_frame(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
+    """Per-origin additive forecasts of the lagged daily delay rate, fitted before the holdout.
+    ``clean`` saves cleaning the flights again where they are stored."""
     from aloft.operators import forecast
     from aloft.plans.reports import calendar_days_from
 
-    series = daily_series(spark, root)
+    series = daily_series_from(clean if clean is not None else fd.clean_flights_frame(spark, root))
     calendar = calendar_days_from(fd.read(spark, root, "holidays"))
     return forecast.forecast_by_key(series, "ORIGIN", calendar, fd.HOLDOUT_START, FORECAST_HORIZON_DAYS)
 

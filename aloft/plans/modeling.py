@@ -27,50 +27,49 @@ from aloft.functions.timeops import day_from_text
 from aloft.operators import evaluate, graph, prepare, sampling, validation
 from aloft.operators.forecast import attach_forecast as attach_forecast_values
 from aloft.operators.joins import join_lagged
-from aloft.operators.windows import trailing_rate, upstream_delay_flag
+from aloft.operators.windows import trailing_rate
 from aloft.plans import features, training
 from aloft.plans import flightdata as fd
 from aloft.plans.reports import daily_airport_stats_from, holiday_days, weather_flag_columns
-from aloft.sources.tables import stage_path, write_stage
+from aloft.sources.tables import bounded_broadcast, scratch_table, stage_path, write_stage
 
 LABEL = "DEP_DEL15"
 
+WEATHER_FLAGS = ["rain", "snow", "thunder", "fog", "blowing", "cloudy"]
+
 # Scalar model inputs, in vector order; the carrier one-hot follows them.
 FEATURES = (
-    ["MONTH", "DAY_OF_WEEK", "DISTANCE", "CRS_ELAPSED_TIME"] + fd.WEATHER_NUMERIC
-    + ["rain", "snow", "thunder", "fog", "cloudy", "holiday", "carrier_rate_known", "prev_flight_delayed_known",
-       "origin_percent_delayed", "dest_percent_delayed", "pagerank", "origin_yhat", "dest_yhat"]
+    ["MONTH", "DAY_OF_MONTH", "DAY_OF_WEEK", "DISTANCE", "CRS_ELAPSED_TIME"] + fd.WEATHER_NUMERIC + WEATHER_FLAGS
+    + ["holiday", "carrier_rate_known", "prev_flight_delayed_known", "origin_percent_delayed", "dest_percent_delayed",
+       "pagerank", "origin_trend", "dest_trend", "origin_yhat", "dest_yhat"]
 )
-ZERO_FILLED = training.ZERO_FILLED + ["carrier_rate_known", "origin_percent_delayed", "dest_percent_delayed",
-                                      "pagerank", "origin_yhat", "dest_yhat", "CRS_ELAPSED_TIME"]
+# Missing values of these are 0, of all other features the mean of the training rows. An airport
+# without any route in the training years has no score.
+ZERO_FILLED = training.ZERO_FILLED + ["pagerank"]
 
 
 def feature_table_from(spark: SparkSession, root: str) -> DataFrame:
-    joined = training.with_ids(fd.joined_frame(spark, root))
+    """Joined rows with every model feature. The joined rows are stored once; the small tables of
+    rates, scores and forecasts are derived from the stored rows, not from the growing feature frame."""
+    joined = scratch_table(training.with_ids(fd.joined_frame(spark, root)), "joined-with-ids")
+    clean = joined.select(*fd.CLEAN_FLIGHT_COLUMNS)
+    daily = scratch_table(daily_airport_stats_from(clean), "daily-stats")
+    scores = features.route_pagerank_frame(clean)
+    forecasts = scratch_table(features.forecast_frame(spark, root, clean), "forecasts")
+
     flags = weather_flag_columns()
-    f = joined.withColumns({k: flags[k] for k in ["rain", "snow", "thunder", "fog", "cloudy"]})
-    f = f.withColumn("day", day_from_text("FL_DATE"))
-    named = F.broadcast(holiday_days(fd.read(spark, root, "holidays")).withColumn("holiday", F.lit(1)))
-    f = f.join(named, "day", "left").fillna({"holiday": 0})
+    legs = features.previous_legs(joined)
+    f = legs.select(*joined.columns, *[flags[k].alias(k) for k in WEATHER_FLAGS], day_from_text("FL_DATE").alias("day"),
+                    features.carried_over_known().alias("prev_flight_delayed_known"))
+    named = holiday_days(fd.read(spark, root, "holidays")).withColumn("holiday", F.lit(1))
+    f = f.join(bounded_broadcast(named, fd.LOOKUP_ROWS), "day", "left").fillna({"holiday": 0})
     f = trailing_rate(f, "OP_UNIQUE_CARRIER", "cutoff_utc", LABEL, "carrier_rate_known",
                       features.DAY_SECONDS, features.SETTLED_GAP_SECONDS)
-    legs = features.previous_legs(f)
-    cutoff = F.unix_seconds("cutoff_utc")
-    label_known = F.when(F.unix_seconds("_prev_exact_dep") + 900 <= cutoff, F.col("prev_dep_del15")).otherwise(0.0)
-    delay_known = F.when(F.unix_seconds("_prev_exact_arr") + F.col("prev_arr_delay") * 60 <= cutoff,
-                         F.col("prev_arr_delay")).otherwise(0.0)
-    f = legs.withColumn("prev_flight_delayed_known", upstream_delay_flag(
-        F.col("_has_prev"), label_known, F.col("prev_dest"), F.col("ORIGIN"), F.col("gap_minutes"), delay_known))
-    f = f.drop(*[c for c in f.columns if c.startswith("prev_") and c != "prev_flight_delayed_known" or c.startswith("_")],
-               "gap_minutes")
-    daily = daily_airport_stats_from(f)
     for prefix, role, col in [("origin_", "origin", "ORIGIN"), ("dest_", "dest", "DEST")]:
         side = features.daily_by_role(daily, role)
         f = join_lagged(f, side, col, "day", "airport", "day", ["percent_delayed"], prefix, features.LAG_DAYS)
-    scores = features.route_pagerank_frame(f)
     f = graph.attach_node_score(f, scores, "ORIGIN", "airport", "pagerank")
-    fc = features.forecast_frame(spark, root)
-    return attach_forecast_values(f, fc, "ORIGIN", {"origin_": "ORIGIN", "dest_": "DEST"}, "day")
+    return attach_forecast_values(f, forecasts, "ORIGIN", {"origin_": "ORIGIN", "dest_": "DEST"}, "day")
 
 
 _BUILT: set[tuple[str, str]] = set()
@@ -93,6 +92,7 @@ def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def input_pipeline(train: DataFrame) -> tuple[object, dict]:
     """Fit imputation means, carrier encoding, assembly and scaling on training rows."""
     means = prepare.fit_means(train, [c for c in FEATURES if c not in ZERO_FILLED])
+    means = {c: m or 0.0 for c, m in means.items()}  # no training row may have a forecast
     filled = prepare.impute(train, means, ZERO_FILLED)
     pipe = Pipeline(stages=[
         *prepare.category_encoder("OP_CARRIER", "_carrier_idx", "_carrier").getStages(),

@@ -1,14 +1,15 @@
 """Remove boilerplate lines that many sites share.
 
 Each line becomes a hash with a HyperLogLog sketch of the sites it stands on; sketches merge in
-the aggregation, so a line on every page of the web costs no more memory than a rare one. Lines
-whose estimate lies near the threshold get an exact count of their sites.
+the aggregation, so a line on every page of the web costs no more memory than a rare one. The
+sketches only pick the common lines; the verdict on these rests on exact counts.
 
 Copies of whole documents also put a line on many sites. They are another operator's business,
-and stripping their lines would leave torn texts behind. So a line only counts as boilerplate if
-it stands in many different surroundings: a second sketch counts the distinct fingerprints of its
-documents, where a fingerprint is the smallest line hash of a document and hence mostly equal
-among copies.
+and stripping their lines would leave torn texts behind. So the sites of a line are counted over
+one document for each fingerprint of its surroundings, and copies, however many, count once. The
+fingerprint of a line's surroundings is a hash of another line of the document: a common one if
+common lines make up most of the surroundings, as in copies, and else one of the document's own,
+so that several boilerplate lines on one page do not hide each other.
 
 The first document with such a line, by id, keeps it; all others lose it.
 
@@ -19,18 +20,16 @@ clash with those of the result are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aloft.sources.tables import read_table, scratch_table, table
 
 #: Sites from which a line counts as boilerplate.
 MIN_SITES = 10
-#: Least share of a boilerplate line's documents that differ from each other.
-MIN_VARIETY = 0.3
 #: Sketch precision: 2**10 registers, a relative standard error of 3.3 %.
 SKETCH_BITS = 10
-#: Estimates within this relative distance of the threshold are counted exactly (four errors).
+#: Lines count as common from this relative distance below the threshold (four errors).
 NEAR = 0.13
 
 
@@ -39,43 +38,55 @@ def _trimmed_lines(text: Column) -> Column:
 
 
 def line_table(docs: DataFrame, text_col: str, site_col: str, id_col: str) -> DataFrame:
-    """One row for each line with text: document id and text hash, site, fingerprint of the
-    document, position, and two independent hashes of the line."""
+    """One row for each line with text: document id and text hash, site, position, two independent
+    hashes of the line, and its length."""
     hashes = F.transform(_trimmed_lines(F.col(text_col)), lambda x, i: F.struct(
-        i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("line"), F.hash(x).alias("line_2")))
+        i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("line"), F.hash(x).alias("line_2"), F.length(x).alias("chars")))
     own = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
         F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), hashes.alias("lines"),
     )
-    return own.select(
-        "id", "text_hash", "site", F.array_min(F.col("lines.line")).alias("family"), F.inline("lines"),
-    ).where("line is not null")
-
-
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, min_variety: float = MIN_VARIETY) -> DataFrame:
+    return own.select("id", "text_hash", "site", F.inline("lines")).where("line is not null")
+
+
+def surroundings(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """One row for each document and each of its ``common`` lines: both hashes of the line, site,
+    and ``family``, the fingerprint of the document's other lines."""
+    marked = lines.join(common.select("line", "line_2", F.lit(True).alias("common")), ["line", "line_2"], "left")
+    parts = marked.groupBy(
+        "id", "text_hash", F.when(F.col("common"), F.col("line")).alias("shared"),
+        F.when(F.col("common"), F.col("line_2")).alias("line_2"),
+    ).agg(F.min("line").alias("least"), F.sum("chars").alias("chars"), F.min("site").alias("site"))
+    document, shared = Window.partitionBy("id", "text_hash"), F.col("shared")
+    own_chars = F.coalesce(F.sum(F.when(shared.isNull(), F.col("chars"))).over(document), F.lit(0))
+    other_chars = F.sum(F.when(shared.isNotNull(), F.col("chars"))).over(document) - F.col("chars")
+    first, last = F.min("shared").over(document), F.max("shared").over(document)
+    other = F.when(first != shared, first).when(last != shared, last)
+    own = F.min(F.when(shared.isNull(), F.col("least"))).over(document)
+    family = F.coalesce(F.when(other_chars > own_chars, other), own, F.lit(0))
+    return parts.select(shared.alias("line"), "line_2", "site", family.alias("family")).where("line is not null")
+
+
+def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The boilerplate among ``lines`` (of :func:`line_table`), each with the id that keeps it."""
     key = ["line", "line_2"]
-    counted = lines.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("seen"), F.min("id").alias("keeper"),
+    common = scratch_table(lines.groupBy(*key).agg(
+        F.min("id").alias("keeper"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("family", F.lit(SKETCH_BITS))).alias("families"),
-    ).where((F.col("sites") >= min_sites * (1 - NEAR)) & (F.col("families") >= min_variety * F.col("seen")))
-    counted = scratch_table(counted, "spread")
-    near = counted.where(F.col("sites") <= min_sites * (1 + NEAR))
-    exact = (
-        lines.join(near, key, "left_semi").select(*key, "site").distinct()
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("exact")).where(F.col("exact") >= min_sites)
-    )
-    sure = counted.where(F.col("sites") > min_sites * (1 + NEAR))
-    return sure.select(*key, "keeper").unionByName(near.join(exact, key, "left_semi").select(*key, "keeper"))
+    ).where(F.col("sites") >= min_sites * (1 - NEAR)), "common")
+    # The site that stands for a family is drawn by hash, so families on the same sites spread over them.
+    drawn = F.min(F.struct(F.xxhash64("family", "site").alias("draw"), "site"))["site"]
+    sites = surroundings(lines, common).groupBy(*key, "family").agg(drawn.alias("site")).select(*key, "site").distinct()
+    spread = sites.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites)
+    return common.join(spread, key, "left_semi").select(*key, "keeper")
 
 
 def remove_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source", id_col: str = "doc_id",
-                       min_sites: int = MIN_SITES, min_variety: float = MIN_VARIETY) -> DataFrame:
+                       min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, plus ``n_lines`` and
     ``n_removed_lines``."""
     lines = scratch_table(line_table(docs, text_col, site_col, id_col), "lines")
-    common = boilerplate_lines(lines, min_sites, min_variety)
+    common = scratch_table(boilerplate_lines(lines, min_sites), "boilerplate")
     removed = (
         lines.join(common, ["line", "line_2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "text_hash").agg(F.collect_set("at").alias("_removed"))

@@ -44,6 +44,18 @@ def test_lines_of_many_sites_stay_once(spark):
     assert (found[200].text, found[201].text, found[202].text, found[202].n_removed_lines) == (None, "", "", 1)
 
 
+def test_copies_and_repeats_do_not_hide_boilerplate(spark):
+    footers = [f"Footer line {k}" for k in range(8)]  # together, so some of them have low hashes
+    page = lambda i: [f"a long text of its own that stands on page {i} only, number {k} of {i}" for k in range(4)]
+    rows = [(i, f"s{i}", "\n".join([*page(i), *footers, *["Back to top"] * 4])) for i in range(12)]
+    copy = [f"one of many lines of an article that was copied, number {k}" for k in range(9)]
+    rows += [(100 + i, f"s{i % 12}", "\n".join([*copy, f"copy {i}", footers[0]])) for i in range(60)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(documents(spark, rows)).collect()}
+    assert found[0] == rows[0][2]
+    assert all(found[i] == "\n".join(page(i)) for i in range(1, 12))
+    assert all(found[100 + i] == "\n".join([*copy, f"copy {i}"]) for i in range(60))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (1, "a", None), (None, None, " ".join(WORDS)), (2, "b", "")]])
 def test_empty_tables_and_odd_rows(spark, rows):
     docs, n = documents(spark, rows), len(rows)

@@ -1,10 +1,11 @@
 """Reject documents by plain text rules and by n-gram perplexity.
 
-Spark counts all runs of four symbols in all documents. From these counts comes a modified
-Kneser-Ney model, stored as sorted arrays of packed runs and their log-probabilities; with 32
-symbols it has at most a million entries, whatever the corpus. A document passes if its perplexity
-lies in the band of its language: around the median, as wide as documents of that language usually
-spread. Noise lies above the band, and endless repetition below.
+For each language Spark counts all runs of four symbols in its documents. From these counts comes a
+modified Kneser-Ney model, stored as sorted arrays of packed runs and their log-probabilities; with
+32 symbols it has at most a million entries, whatever the corpus. A document passes if its
+perplexity lies in the band of its language, around the median. Noise lies above the band, and
+endless repetition below. The band is as wide as gives the fewest wrong verdicts on documents of
+the language whose quality is known.
 
 Odd input: a null or empty text has no words and fails; documents without a language form a
 language of their own; rows may repeat or lack an id. Other columns are ignored.
@@ -12,6 +13,7 @@ language of their own; rows may repeat or lack an id. Other columns are ignored.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,13 +23,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aloft.llm.quality import held_out
 from aloft.llm.symbols import BITS, SYMBOLS, runs, symbols_of
-from aloft.sources.tables import bounded_broadcast, read_table, scratch_table, table
+from aloft.sources.tables import bounded_broadcast, literal_table, read_table, scratch_table, table
 
 #: Symbols in the longest run the model knows.
 ORDER = 4
-#: Half the width of a language's band, in robust standard deviations of the log-perplexity.
+#: Half the width of a band where no document's quality is known, in robust standard deviations of
+#: the log-perplexity.
 BAND = 6.0
+#: Widths tried are multiples of the first number, up to the second.
+STEP, WIDEST = 0.25, 20.0
+#: Languages are scored in so many turns that the models of one take about this many bytes.
+TURN_BYTES = 64_000_000
 #: Fewest words of a document that passes, and most percent of them in repeated windows.
 MIN_WORDS, MAX_REPEATED = 50, 50
 
@@ -53,22 +61,23 @@ def text_rules(text: bytes | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def run_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``run`` (packed symbols) and its number ``n`` over all texts."""
+def run_counts(texts: DataFrame) -> DataFrame:
+    """``run`` (packed symbols) and its number ``n`` over all of ``texts``, for each ``lang``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                found = runs(_padded(text), ORDER)
-                if len(found) > 20_000:
-                    total += np.bincount(found, minlength=len(total))
-                else:
-                    np.add.at(total, found, 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"run": seen.astype(np.int32), "n": total[seen]})
+            for lang, own in batch.groupby("lang", dropna=False)["text"]:
+                total = np.zeros(SYMBOLS**ORDER, np.int64)
+                for text in own:
+                    found = runs(_padded(text), ORDER)
+                    if len(found) > 20_000:
+                        total += np.bincount(found, minlength=len(total))
+                    else:
+                        np.add.at(total, found, 1)
+                seen = np.flatnonzero(total)
+                yield pd.DataFrame({"lang": None if pd.isna(lang) else lang, "run": seen.astype(np.int32), "n": total[seen]})
 
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInPandas(count, "run int, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return texts.select("lang", "text").mapInPandas(count, "lang string, run int, n long").groupBy("lang", "run").agg(
+        F.sum("n").alias("n"))
 
 
 def _padded(text: bytes | None) -> np.ndarray:
@@ -127,49 +136,104 @@ def kneser_ney(seen: np.ndarray, counts: np.ndarray) -> KneserNey:
     return KneserNey(own_runs, contexts)
 
 
-def fit_model(docs: DataFrame, text_col: str = "text") -> KneserNey | None:
-    """The model of all texts in ``docs``; None if they are all empty."""
-    counts = run_counts(docs, text_col).toPandas()
-    return kneser_ney(counts["run"].to_numpy(), counts["n"].to_numpy()) if len(counts) else None
+def fit_models(texts: DataFrame) -> DataFrame:
+    """The pickled ``model`` of each ``lang`` in ``texts`` that has any text."""
+    def fit(counts: pd.DataFrame) -> pd.DataFrame:
+        model = kneser_ney(counts["run"].to_numpy(), counts["n"].to_numpy())
+        return pd.DataFrame({"lang": counts["lang"].iloc[:1], "model": [pickle.dumps(model)]})
+
+    return run_counts(texts).groupBy("lang").applyInPandas(fit, "lang string, model binary")
+
+
+def score_texts(texts: DataFrame, models: DataFrame) -> DataFrame:
+    """Id, language, counts of :func:`text_rules` and ``log_perplexity`` of a symbol under the model of
+    its language, for each of ``texts``."""
+    size = models.agg(F.sum(F.length("model"))).first()[0] or 0
+    turns, out = 1 + size // TURN_BYTES, None
+    for turn in range(turns):
+        mine = F.pmod(F.xxhash64("lang"), F.lit(turns)) == turn
+        known = {r["lang"]: bytes(r["model"]) for r in models.where(mine).collect()}
+
+        def score(batches: Iterator[pd.DataFrame], known: dict = known) -> Iterator[pd.DataFrame]:
+            own = {lang: pickle.loads(model) for lang, model in known.items()}
+            for batch in batches:
+                found = pd.DataFrame([text_rules(t) for t in batch["text"]], columns=[x.split()[0] for x in RULES.split(", ")])
+                found.insert(0, "id", batch["id"])
+                found.insert(1, "lang", batch["lang"])
+                found["log_perplexity"] = [
+                    -float(own[None if pd.isna(lang) else lang].log_probabilities(runs(_padded(t), ORDER)).mean()) if t else None
+                    for lang, t in zip(batch["lang"], batch["text"], strict=True)]
+                yield found
+
+        scored = texts.where(mine).mapInPandas(
+            score, f"id {texts.schema['id'].dataType.simpleString()}, lang string, {RULES}, log_perplexity double")
+        out = scored if out is None else out.unionByName(scored)
+    return out
 
 
 def apply_rules(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", lang_col: str = "lang",
-                band: float = BAND) -> DataFrame:
+                labels: DataFrame | None = None) -> DataFrame:
     """For each document its id, the counts of :func:`text_rules`, ``base_failed``, the
-    ``log_perplexity`` of a symbol, its language's band ``low`` to ``high``, and ``kept``."""
-    model = fit_model(docs, text_col)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    kinds = {f.name: f.dataType.simpleString() for f in texts.schema}
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame([text_rules(t) for t in batch["text"]], columns=[x.split()[0] for x in RULES.split(", ")])
-            out.insert(0, "id", batch["id"])
-            out.insert(1, "lang", batch["lang"])
-            out["log_perplexity"] = [
-                -float(model.log_probabilities(runs(_padded(t), ORDER)).mean()) if t else None for t in batch["text"]]
-            yield out
+    ``log_perplexity`` of a symbol, its language's band ``low`` to ``high``, and ``kept``.
 
+    ``labels`` has the ``quality`` (1 good, 0 bad) of some ids, to choose the width of the bands."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+                        F.col(text_col).cast("binary").alias("text"))
     scored = scratch_table(
-        texts.mapInPandas(score, f"id {kinds['id']}, lang {kinds['lang']}, {RULES}, log_perplexity double")
+        score_texts(texts, scratch_table(fit_models(texts), "models"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
             100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))), "perplexity")
-    bands = bounded_broadcast(scratch_table(language_bands(scored.where("not base_failed"), band), "bands"), 100_000)
+    judged = scored.where("not base_failed")
+    bands = scratch_table(language_bands(judged), "spreads")
+    widths, other = {}, BAND
+    if labels is not None:
+        widths, other = band_widths(judged.join(labels.select(F.col(id_col).alias("id"), "quality"), "id"), bands)
+    chosen = literal_table(docs.sparkSession, list(widths.items()), "width_lang string, own_width double")
+    width = F.coalesce("own_width", F.lit(other)) * F.col("spread")
+    bands = bands.join(chosen, bands["band_lang"].eqNullSafe(chosen["width_lang"]), "left").select(
+        "band_lang", (F.col("middle") - width).alias("low"), (F.col("middle") + width).alias("high"))
+    bands = bounded_broadcast(scratch_table(bands, "bands"), 100_000)
     inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
     return scored.join(bands, scored["lang"].eqNullSafe(bands["band_lang"]), "left").select(
         F.col("id").alias(id_col), *[x.split()[0] for x in RULES.split(", ")], "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), "log_perplexity", "low", "high")
 
 
-def language_bands(scored: DataFrame, band: float) -> DataFrame:
-    """``low`` and ``high`` log-perplexity for each language: ``band`` robust standard deviations
-    around its median. The deviation comes from the middle half of the documents."""
+def language_bands(scored: DataFrame) -> DataFrame:
+    """``middle`` and ``spread`` of the log-perplexity for each language: the median and a robust
+    standard deviation, from the middle half of the documents."""
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
     spread = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01))
     return scored.groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q")).select(
-        "band_lang", (F.col("q")[1] - band * spread).alias("low"), (F.col("q")[1] + band * spread).alias("high"))
+        "band_lang", F.col("q")[1].alias("middle"), spread.alias("spread"))
+
+
+def band_widths(labelled: DataFrame, bands: DataFrame) -> tuple[dict[str | None, float], float]:
+    """Half the width of the band for each language with good and bad documents in ``labelled``, and
+    the one for all other languages, chosen over all documents."""
+    away = F.abs(F.col("log_perplexity") - F.col("middle")) / F.col("spread")
+    counts = (
+        labelled.join(bands, labelled["lang"].eqNullSafe(bands["band_lang"]))
+        .groupBy("lang", F.least(F.ceil(away / STEP), F.lit(int(WIDEST / STEP) + 1)).cast("int").alias("step"))
+        .agg(F.sum((F.col("quality") == 1).cast("long")).alias("good"), F.sum((F.col("quality") == 0).cast("long")).alias("bad"))
+        .toPandas()
+    )
+    both = {None if pd.isna(lang) else lang: best_width(own) for lang, own in counts.groupby("lang", dropna=False)
+            if own["good"].sum() and own["bad"].sum()}
+    return both, best_width(counts) if both else BAND
+
+
+def best_width(counts: pd.DataFrame) -> float:
+    """The width with the fewest good documents outside and bad ones inside; of equal ones the
+    widest. ``counts`` has the documents by their distance from the median in steps."""
+    steps = int(WIDEST / STEP) + 2
+    good, bad = (np.bincount(counts["step"], counts[k], steps) for k in ("good", "bad"))
+    wrong = (good.sum() - np.cumsum(good) + np.cumsum(bad))[1:-1]
+    return float(STEP * (len(wrong) - np.argmin(wrong[::-1])))
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Text rules and perplexity verdict of every document."""
-    return apply_rules(read_table(spark, table(sf_dir, "documents"), ["doc_id", "lang", "text"]))
+    """Text rules and perplexity verdict of every document. A fifth of the labelled documents has no
+    part in the choice of the bands, so that errors can be measured on it."""
+    labels = read_table(spark, table(sf_dir, "labels"), ["doc_id", "quality"]).where(~held_out(F.col("doc_id")))
+    return apply_rules(read_table(spark, table(sf_dir, "documents"), ["doc_id", "lang", "text"]), labels=labels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from aloft.llm import chat, decontaminate, line_dedup, main_text, near_dedup, perplexity, piece_bpe, pseudo_likelihood, url_rules
@@ -56,6 +57,22 @@ def test_copies_and_repeats_do_not_hide_boilerplate(spark):
     assert all(found[100 + i] == "\n".join([*copy, f"copy {i}"]) for i in range(60))
 
 
+def test_bands_follow_labels_and_language(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    noise = lambda n: ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(n)]
+    text = lambda words, share: " ".join([*rng.choice(words.split(), 300 - int(300 * share)), *noise(int(300 * share))])
+    first = "the cat sat on a mat and saw that old rat run from its house to another where it could hide till dawn came back"
+    second = "ein hund lief durch den wald zum fluss und trank dort wasser bis der jäger kam um ihn nach hause zu holen"
+    rows = [(i, "aa", text(first, i / 400)) for i in range(200)] + [(i, "aa", text(first, 1)) for i in range(200, 230)]
+    rows += [(i, "bb", text(second, i % 100 / 400)) for i in range(300, 400)] + [(400, "bb", text(first, 0))]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 200)) for i in range(230)], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    found = {r.doc_id: r for r in perplexity.document_rules(spark, str(tmp_path)).collect()}
+    assert [i for i in range(230) if found[i].kept != (i < 200)] == []
+    assert found[400].log_perplexity > found[300].log_perplexity + 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (1, "a", None), (None, None, " ".join(WORDS)), (2, "b", "")]])
 def test_empty_tables_and_odd_rows(spark, rows):
     docs, n = documents(spark, rows), len(rows)

@@ -10,14 +10,16 @@ Where no token crosses from a letter to a following space or over a line break,
 word by word, and the tokens of frequent words are remembered. Characters outside the vocabulary become byte tokens.
 
 Odd input: a null text encodes like an empty one, to no ids, and null ids decode to an empty text.
+Very long texts take time in proportion to their length.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -31,26 +33,55 @@ from aloft.sources.tables import read_table, table
 
 #: The mark that stands for a space in tokens.
 SPACE = "▁"
-#: Words whose tokens a worker remembers at most.
-REMEMBERED = 600_000
+#: Words whose tokens a worker remembers at most, twice over: about 35 MB.
+REMEMBERED = 80_000
+#: Pairs of tokens whose compatibility a worker remembers at most: about 25 MB.
+REMEMBERED_PAIRS = 200_000
+#: Texts of a batch whose results are sent on together.
+PIECE_ROWS = 500
 
 
 class _Remembered(dict):
-    """Ids of words, worked out when first asked for. Very long words are not kept."""
+    """Packed ids of words, worked out when first asked for. Very long words are not kept. When
+    full, it starts anew and takes over what is asked for again, so frequent words stay."""
 
-    def __init__(self, find: Callable[[str], list[int]]) -> None:
+    def __init__(self, find: Callable[[str], bytes]) -> None:
         super().__init__()
         self.find = find
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.find(word)
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.find(word)
+            if len(word) >= 64:
+                return ids
+        if len(self) >= REMEMBERED:
+            self.before = dict(self)
+            self.clear()
+        self[word] = ids
         return ids
 
 
+class _Followers(dict):
+    """Whether a token may follow the one that this belongs to, worked out when first asked for."""
+
+    def __init__(self, stay: Callable[[str, str], bool], left: str) -> None:
+        super().__init__()
+        self.stay, self.left = stay, left
+
+    def __missing__(self, right: str) -> bool:
+        found = self[right] = self.stay(self.left, right)
+        return found
+
+
+def _bytewise(error: UnicodeError) -> tuple[str, int]:
+    return "\ufffd", error.start + 1
+
+
+codecs.register_error("bytewise", _bytewise)
+
+
 class PieceEncoder:
     """Encoder for one model file: a merge-type vocabulary with byte tokens and without text
     normalisation. Other kinds of model are refused."""
@@ -81,7 +112,8 @@ class PieceEncoder:
                 self.automaton.add_word(piece, (len(piece), piece))
                 self.splits[piece] = last or (piece, "")
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.followers: dict[str, _Followers] = {}
+        self.n_pairs = 0
         self.known = _Remembered(self.word_ids)
 
     def merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
@@ -100,14 +132,7 @@ class PieceEncoder:
     def compatible(self, left: str, right: str) -> bool:
         """Whether two neighbouring tokens stay as they are: undoing their merges, latest first,
         must never show two neighbours that would have merged earlier."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) > 1_000_000:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self._stay(left, right)
-        return found
-
-    def _stay(self, left: str, right: str) -> bool:
+        self.n_pairs += 1
         if SPACE * 2 in left + right:  # runs of spaces share one priority
             return self.merged(left + right)[0] == [left, right]
         rank, splits, before = self.rank.get, self.splits, len(self.rank)
@@ -123,18 +148,24 @@ class PieceEncoder:
             else:
                 return True
 
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of one word, by the table of last tokens."""
+    def word_ids(self, word: str) -> bytes:
+        """Ids of one word as packed 32-bit numbers, by the table of last tokens."""
         if word in self.splits:
-            return [self.ids[word]]
+            return array("i", [self.ids[word]]).tobytes()
+        if self.n_pairs >= REMEMBERED_PAIRS:
+            self.followers, self.n_pairs = {}, 0
         last: list[str | None] = [None] * (len(word) + 1)  # of the prefix that ends here; None: unknown character
-        pairs = self.pairs
+        after: list[_Followers | None] = [None] * (len(word) + 1)  # what may come after that token
+        followers = self.followers
         for end, (size, piece) in self.automaton.iter(word):
             end += 1
             if last[end] is None:
-                left = last[end - size]
-                if left is None or (pairs[left, piece] if (left, piece) in pairs else self.compatible(left, piece)):
+                left = after[end - size]
+                if left is None or left[piece]:
                     last[end] = piece
+                    if piece not in followers:
+                        followers[piece] = _Followers(self.compatible, piece)
+                    after[end] = followers[piece]
         out, at = [], len(word)
         while at:
             piece = last[at]
@@ -144,7 +175,7 @@ class PieceEncoder:
             else:
                 out.append(self.ids[piece])
                 at -= len(piece)
-        return out[::-1]
+        return array("i", reversed(out)).tobytes()
 
     def split(self, text: str) -> list[str]:
         """Parts of a text that no token crosses: words with the spaces before them, line breaks."""
@@ -152,15 +183,16 @@ class PieceEncoder:
             return self.words.findall(SPACE + text.replace(" ", SPACE))
         return (SPACE + text.replace(" ", " " + SPACE).replace("\n", " \n ")).split(" ")
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text, without begin or end ids."""
-        return list(chain.from_iterable(map(self.known.__getitem__, self.split(text)))) if text else []
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))) if text else b"", np.int32)
 
     def decode(self, ids: np.ndarray | list[int] | None) -> str:
-        """Text of the ids that :meth:`encode` gives, without the space it puts in front."""
+        """Text of any ids, without the space that :meth:`encode` puts in front."""
         if ids is None or not len(ids):
             return ""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
+        text = b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist()))
+        return text[text[:1] == b" ":].decode("utf-8", "bytewise")
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -191,17 +223,32 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", ids_c
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = encoder(name)
         for batch in texts:
-            ids = [np.array(own.encode(t), np.int32) for t in batch]
-            out = pd.DataFrame({"ids": pd.Series(ids, dtype=object)})
-            if decoded_col:
-                out["decoded"] = pd.Series([own.decode(x) for x in ids], dtype=object)
-            yield out
+            for start in range(0, max(len(batch), 1), PIECE_ROWS):
+                ids = [own.encode(t) for t in batch.iloc[start : start + PIECE_ROWS]]
+                out = pd.DataFrame({"ids": pd.Series(ids, dtype=object)})
+                if decoded_col:
+                    out["decoded"] = pd.Series([own.decode(x) for x in ids], dtype=object)
+                yield out
 
     out = docs.withColumn("_encoded", encode(F.col(text_col)))
     new = {ids_col: F.col("_encoded.ids")} | ({decoded_col: F.col("_encoded.decoded")} if decoded_col else {})
     return out.withColumns(new).drop("_encoded")
 
 
+def decode_ids(docs: DataFrame, model_path: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
+    """``docs`` with the text of each row's token ids in ``decoded_col``; null ids give an empty text."""
+    name = share_model(docs.sparkSession, model_path)
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = encoder(name)
+        for batch in batches:
+            for start in range(0, max(len(batch), 1), PIECE_ROWS):
+                yield pd.Series([own.decode(x) for x in batch.iloc[start : start + PIECE_ROWS]], dtype=object)
+
+    return docs.withColumn(decoded_col, decode(F.col(ids_col)))
+
+
 def default_model() -> str:
     """The merge-type model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -218,5 +265,5 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with the token ids of each text."""
-    return encode_texts(docs, default_model())
+    """``docs`` with the token ids of each text, and the text that they decode to."""
+    return encode_texts(docs, default_model(), decoded_col="decoded")

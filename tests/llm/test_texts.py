@@ -41,14 +41,27 @@ def coders():
     "", " ", "   a  b ", " " * 67 + "x", "\n\n a\n  b", "▁▁ a", "a" * 3000, "日本語 ①é\x00", "<s></s><0x0A><unk>", "The end.\nStart"])
 def test_encodes_like_the_library(coders, text):
     own, library = coders
-    assert own.encode(text) == library.encode(text)
+    assert own.encode(text).tolist() == library.encode(text)
     assert own.decode(own.encode(text)) == library.decode(library.encode(text)) == text.replace("▁", " ")
 
 
 @given(st.text(st.sampled_from("  \n\tabcdeinrst.,éß日①01ABC▁-<>"), max_size=60))
 @settings(max_examples=500, deadline=None)
 def test_encodes_any_text_like_the_library(coders, text):
-    assert coders[0].encode(text) == coders[1].encode(text)
+    assert coders[0].encode(text).tolist() == coders[1].encode(text)
+
+
+@given(st.lists(st.integers(3, 31999), max_size=12))
+@settings(max_examples=300, deadline=None)
+def test_decodes_any_ids_like_the_library(coders, ids):
+    assert coders[0].decode(ids) == coders[1].decode(ids)
+
+
+def test_words_stay_right_when_the_memory_is_full(coders, monkeypatch):
+    monkeypatch.setattr(piece_bpe, "REMEMBERED", 3)
+    monkeypatch.setattr(piece_bpe, "REMEMBERED_PAIRS", 5)
+    text = "some words come back and some other words do not come back at all"
+    assert coders[0].encode(text * 3).tolist() == coders[1].encode(text * 3)
 
 
 def test_passages_match_brute_force():

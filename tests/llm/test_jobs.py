@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
-from aloft.llm import chat, decontaminate, line_dedup, main_text, near_dedup, perplexity, piece_bpe, pseudo_likelihood, url_rules
+from aloft.llm import (
+    chat,
+    decontaminate,
+    language,
+    line_dedup,
+    main_text,
+    near_dedup,
+    perplexity,
+    piece_bpe,
+    pseudo_likelihood,
+    source_divergence,
+    spelling,
+    url_rules,
+)
 from aloft.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -98,3 +113,90 @@ def test_urls_are_judged_over_several_sweeps(spark):
                  url_rules.judge_urls(pages, url_rules.RULES, sweep_chars=chars).collect()}
         assert found == {0: ("www.example.com", "www.example.com/en/", "allow"), 1: ("example.com", "example.com/en/", "block"),
                          2: ("a.net", "net/es/", "block"), 3: ("b.org", None, "allow"), 4: ("", None, "allow"), 5: ("", None, "allow")}
+
+
+def spelling_by_comparison(counts):
+    """(word, form, root, n, n_near, form_n) from comparing every two words."""
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        a, b = sorted((a, b), key=len)
+        return any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    close = {w: [x for x in counts if near(w, x)] for w in counts}
+    best = {w: min(close[w], key=lambda x: (-counts[x], x), default=None) for w in counts}
+    form = {w: b if b and counts[b] >= 5 * counts[w] else None for w, b in best.items()}
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    return {(w, form[w], root(w), n, len(close[w]), counts.get(form[w])) for w, n in counts.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_spelling_variants_match_comparing_every_two_words(spark, seed):
+    rng = np.random.default_rng(seed)
+    counts = {"".join(rng.choice(list("aabé"), rng.integers(1, 7))): int(5 ** rng.integers(0, 7)) for _ in range(250)}
+    counts |= {"x" * 3000: 1, "x" * 2999: 40}  # very long words
+    table = spark.createDataFrame([(w, n, "own") for w, n in counts.items()], "word string, n long, form string")
+    found = {tuple(r) for r in spelling.spelling_variants(table.repartition(7)).collect()}
+    assert found == spelling_by_comparison(counts)
+
+
+def test_words_are_counted_over_whole_texts(spark):
+    texts = ["Straße, strasse STRASSE; ab", None, "", "x1straße\nÀÉÎÕÜÿ-õõ " + "word " * 20_000]
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
+    found = {r.word: r.n for r in spelling.word_counts(docs, min_chars=4, min_count=1).collect()}
+    assert found == {"straße": 2, "strasse": 2, "ÀÉÎÕÜÿ": 1, "word": 20_000}
+    assert spelling.spelling_variants(spelling.word_counts(docs.limit(0))).count() == 0
+
+
+def test_source_divergence_matches_sql(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        source = f"s{min(int(rng.integers(0, 12)), 5)}"  # one source holds half of the rows
+        words = rng.choice(["the", "The", "of", "Éa", "éa", "x", "don", "#", "12", source, f"rare{i}"], rng.integers(0, 30))
+        rows.append((" ".join(words), ["aa", "bb", None][int(rng.integers(0, 3))], source, i))
+    rows += [(None, "cc", None, 0), ("", "cc", "s1", 0), ("lone words", "dd", "s1", 0), rows[0], rows[0]]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string, term int")
+    db = duckdb.connect()
+    db.register("documents", pd.DataFrame(rows, columns=["text", "lang", "source", "term"]))
+    expected = set(db.sql(source_divergence.SOURCE_DIVERGENCE_SQL).fetchall())
+    assert len({r[0] for r in expected}) == 4
+    for cells in (10**6, 8):  # one shard, and one for each term or so
+        found = source_divergence.divergences(docs.repartition(3), shard_cells=cells).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert source_divergence.divergences(docs.limit(0)).count() == 0
+
+
+def test_shares_do_not_overflow():
+    counts, totals = np.array([2, 10**15, 7 * 10**14]), np.array([3 * 10**15])
+    assert source_divergence.shares(counts, totals).tolist() == [1 + 10**9 * int(c) // (3 * 10**15) for c in counts]
+
+
+def test_languages_of_held_out_texts(spark):
+    rng = np.random.default_rng(6)
+    parts = {"aa": "the ing ion and th er of st", "bb": "der die sch ung ein ich ß ge", "cc": "но ста ени при ого сть"}
+    text = lambda lang, n: " ".join("".join(rng.choice(parts[lang].split(), 3)) for _ in range(n))
+    rows = [(i, lang, text(lang, int(rng.integers(3, 60)))) for i in range(300) for lang in parts]
+    odd = [(None, None, None), (1, None, ""), (1, None, "12 !"), (2, None, text("cc", 20_000)), (2, "bb", None)]
+    docs = spark.createDataFrame([(*r, 0.5) for r in rows + odd], "doc_id long, lang string, text string, score double")
+    model = language.fit_on_documents(docs, rows=150)
+    assert model.languages == ["aa", "bb", "cc"]
+    new = [(lang, text(lang, 8)) for lang in parts for _ in range(60)]
+    assert np.mean([a == b for (a, _), b in zip(new, model.predict([t for _, t in new])[0])]) > 0.98
+    found = docs.select("text", language.predicted_language(docs["text"], model).alias("p")).collect()[-len(odd):]
+    assert [r.p.lang_pred for r in found] == ["und", "und", "und", "cc", "und"]
+    assert all(0 <= r.p.score <= 1 for r in found)
+    none = language.fit_on_documents(docs.limit(0))
+    assert docs.limit(0).select(language.predicted_language(docs["text"], none)).count() == 0
+    assert none.predict(["some text"])[0] == ["und"]
+
+
+def test_kernel_counts_shared_runs():
+    a, b = language.text_runs("Abca"), language.text_runs("bcab")
+    own = lambda t: {t[i : i + n] for n in (1, 2, 3) for i in range(len(t) - n + 1)}
+    every = np.union1d(a, b)
+    value = float(np.dot(*language.presence([a, b], every)))
+    assert value == pytest.approx(len(own("abca") & own("bcab")) / np.sqrt(len(own("abca")) * len(own("bcab"))))

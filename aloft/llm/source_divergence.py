@@ -32,8 +32,9 @@ from aloft.sources.tables import bounded_broadcast, read_table, scratch_table, t
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text whose terms a task splits at once, unless a single text is longer.
 SLICE_BYTES = 16_000_000
-#: Numbers in the matrix of one shard, about.
-SHARD_CELLS = 1_000_000
+#: Numbers in the matrix of one shard, about. With many sources a shard has more: five times as many
+#: terms as sources, so that it returns less than it reads.
+SHARD_CELLS = 100_000
 #: Most languages for which the table of shard numbers is broadcast.
 BROADCAST_LANGUAGES = 100_000
 
@@ -179,9 +180,10 @@ def divergences(docs: DataFrame, min_docs: int = 10, top: int = 10, shard_cells:
                          .select("lang", "source", "term", "n", "first"), "kept-terms")
     sizes = scratch_table(kept.groupBy("lang", "source").agg(
         F.sum("n").alias("n"), F.count_if(F.col("first") & (F.col("term") != "")).alias("terms")), "group-sizes")
+    sources = F.count(F.lit(1))
     langs = sizes.groupBy("lang").agg(
         F.sum("n").alias("lang_n"), F.sum("terms").alias("terms"),
-        F.greatest(F.lit(1), F.ceil(F.sum("terms") * F.count(F.lit(1)) / shard_cells)).cast("int").alias("shards"))
+        F.greatest(F.lit(1), F.ceil(F.sum("terms") / F.greatest(shard_cells / sources, 5 * sources))).cast("int").alias("shards"))
     langs = bounded_broadcast(scratch_table(langs, "languages"), BROADCAST_LANGUAGES)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     no_term = F.lit(None).cast("string")

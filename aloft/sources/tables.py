@@ -106,19 +106,24 @@ def write_stage(
     return df.sparkSession.read.parquet(path)
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path ``name`` in a new folder below the shared one, which the session's file system removes
+    when the application exits."""
+    path = f"{shared_root(spark)}/aloft-scratch/{uuid.uuid4().hex}/{name}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the shared folder and return a DataFrame reading it back.
 
     For intermediate results that several later steps read, or that end a long lineage: a lost
-    executor costs a re-read, not a recomputation. Each call writes to a new folder, which the
-    session's file system removes when the application exits.
+    executor costs a re-read, not a recomputation. Each call writes to a new :func:`scratch_path`.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/aloft-scratch/{uuid.uuid4().hex}/{name}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _TABLE_ROWS: dict[tuple[str, str], int] = {}

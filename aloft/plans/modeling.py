@@ -12,6 +12,7 @@ reuses one fitted probability column.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -20,13 +21,15 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.functions.timeops import day_from_text
 from aloft.operators import evaluate, graph, prepare, sampling, validation
 from aloft.operators.forecast import attach_forecast as attach_forecast_values
 from aloft.operators.joins import join_lagged
+from aloft.operators.logistic import LogisticModel, fit_logistics, packed, probabilities, summed
+from aloft.operators.trees import contributions, read_trees, staged_probabilities
 from aloft.operators.windows import trailing_rate
 from aloft.plans import features, training
 from aloft.plans import flightdata as fd
@@ -184,16 +187,71 @@ def fold_input(folds: DataFrame, fold: int, undersample: bool, max_rows: int) ->
     if share < 1:
         train = train.where(sampling.uniform("row_id", training.SEED, "search") < share)
     own, other = model_input(train, part.where(F.col("role") == "val"))
-    return own.coalesce(2).cache(), other.coalesce(8).cache()
+    return own.coalesce(1).cache(), other.coalesce(4).cache()
 
 
-def threshold_scores(model, val: DataFrame, thresholds: list[float]) -> list[float]:
-    """F0.5 on class 1 at each threshold, from one pass over the scored rows."""
-    p1, late = vector_to_array("probability")[1], F.col("label") == 1
+def probability_scores(rows: DataFrame, probabilities: list, thresholds: list[float]) -> list[float]:
+    """F0.5 on class 1 of each probability column at its threshold, from one pass over the rows."""
+    late = F.col("label") == 1
     sums = [F.struct(*[F.count_if(x).alias(n) for n, x in (
-        ("tp", late & (p1 >= t)), ("fp", ~late & (p1 >= t)), ("fn", late & (p1 < t)))]) for t in thresholds]
-    found = model.transform(val).agg(F.array(*sums).alias("s")).first()["s"]
-    return [5 * s["tp"] / (5 * s["tp"] + 4 * s["fp"] + s["fn"]) if s["tp"] else 0.0 for s in found]
+        ("tp", late & (p >= t)), ("fp", ~late & (p >= t)), ("fn", late & (p < t)))])
+        for p, t in zip(probabilities, thresholds, strict=True)]
+    return [validation.f_half(*s) for s in rows.agg(F.array(*sums).alias("s")).first()["s"]]
+
+
+def run_logistics(train: DataFrame, val: DataFrame, combos: list[dict]) -> list[float]:
+    """All logistic combinations: one fit, whose steps give the iteration counts."""
+    penalties = sorted({(c["regParam"], c["elasticNetParam"]) for c in combos})
+    stops = sorted({c["maxIter"] for c in combos})
+    fitted = fit_logistics(packed(train).cache(), penalties, stops)
+    models = np.stack([fitted[stops.index(c["maxIter"]), :, penalties.index((c["regParam"], c["elasticNetParam"]))]
+                       for c in combos], axis=1)
+    thresholds = np.array([c["threshold"] for c in combos])
+
+    def counts(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        chosen, late = probabilities(x, models) >= thresholds, y[:, None] == 1
+        return np.stack([(chosen & late).sum(0), (chosen & ~late).sum(0), (~chosen & late).sum(0)])
+
+    found = summed(packed(val), counts).reshape(3, -1)
+    return [validation.f_half(*c) for c in found.T]
+
+
+def run_forests(train: DataFrame, val: DataFrame, combos: list[dict]) -> list[float]:
+    """All forest combinations: smaller and shallower forests are parts of the largest and deepest."""
+    stages = [(c["maxDepth"], c["numTrees"]) for c in combos]
+    depth, size = map(max, zip(*stages, strict=True))
+    model = estimator("forest", maxDepth=depth, numTrees=size).fit(train)
+    rows = val.select("label", staged_probabilities(read_trees(train.sparkSession, model), stages).alias("p"))
+    return probability_scores(rows, [F.col("p")[i] for i in range(len(combos))], [0.5] * len(combos))
+
+
+def run_boosted(train: DataFrame, val: DataFrame, combos: list[dict]) -> list[float]:
+    """One combination of boosted trees."""
+    late = vector_to_array("probability")[1]
+    return [probability_scores(estimator("gbt", **c).fit(train).transform(val), [late], [0.5])[0] for c in combos]
+
+
+def run_networks(train: DataFrame, val: DataFrame, combos: list[dict]) -> list[float]:
+    """Combinations that differ in iterations and block size. The block size changes the speed of a
+    fit, not its result, and a fit that ended early is the same with more iterations allowed."""
+    late, found, ended = vector_to_array("probability")[1], {}, None
+    for stop in sorted({c["maxIter"] for c in combos}):
+        if ended is None:
+            model = estimator("mlp", **with_mlp_layers(train, combos[0] | {"maxIter": stop})).fit(train)
+            found[stop] = probability_scores(model.transform(val), [late], [0.5])[0]
+            ended = stop if model.summary().totalIterations < stop else None
+        else:
+            found[stop] = found[ended]
+    return [found[c["maxIter"]] for c in combos]
+
+
+# How each family's combinations are scored, and which parameters share a fit.
+SEARCHES = {
+    "logistic": (run_logistics, ("threshold", "regParam", "elasticNetParam", "maxIter")),
+    "forest": (run_forests, ("maxDepth", "numTrees")),
+    "gbt": (run_boosted, ()),
+    "mlp": (run_networks, ("maxIter", "blockSize")),
+}
 
 
 def tune(spark: SparkSession, root: str, family: str, undersample: bool = False,
@@ -210,10 +268,8 @@ def tune(spark: SparkSession, root: str, family: str, undersample: bool = False,
         folds = training.blocked_folds_from(table.where("split = 'train'")).cache()
         inputs = {f: fold_input(folds, f, undersample, max_rows) for f in range(5)}
 
-        def fit(train: DataFrame, params: dict):
-            return estimator(family, **with_mlp_layers(train, params)).fit(train)
-
-        found = validation.grid_search(spark, inputs, fit, threshold_scores, SEARCH_GRIDS[family])
+        run, shared = SEARCHES[family]
+        found = validation.grid_search(spark, inputs, run, SEARCH_GRIDS[family], shared)
         found = found.withColumns({"family": F.lit(family), "undersampled": F.lit(undersample)})
         found.write.mode("overwrite").parquet(path)
         for df in (folds, *(x for pair in inputs.values() for x in pair)):
@@ -223,7 +279,9 @@ def tune(spark: SparkSession, root: str, family: str, undersample: bool = False,
 
 
 def chosen_params(spark: SparkSession, root: str, family: str, undersample: bool) -> dict:
-    """The combination that the search likes best."""
+    """The combination that the search likes best. Only logistic models, whose threshold depends on
+    the balance of the classes, are searched both with and without undersampling."""
+    undersample = {"logistic": undersample, "mlp": True}.get(family, False)
     return validation.param_grid(SEARCH_GRIDS[family])[validation.select_best(tune(spark, root, family, undersample))]
 
 
@@ -243,6 +301,15 @@ def tune_mlp(spark: SparkSession, root: str) -> DataFrame:
     return tune(spark, root, "mlp", undersample=True)
 
 
+def fit_chosen(family: str, params: dict, train_in: DataFrame):
+    """Fit a search's choice, logistic models by the steps that the search took."""
+    if family == "logistic":
+        penalty = (params["regParam"], params["elasticNetParam"])
+        weights = fit_logistics(packed(train_in).cache(), [penalty], [params["maxIter"]])[0, :, 0]
+        return LogisticModel(weights[:-1], float(weights[-1]))
+    return estimator(family, **with_mlp_layers(train_in, params)).fit(train_in)
+
+
 def final_models(spark: SparkSession, root: str, families: tuple[str, ...] = ("logistic", "forest", "gbt", "mlp"),
                  search: bool = False):
     """Fit every family on all training rows, with and without undersampling; yield (name, model,
@@ -258,7 +325,8 @@ def final_models(spark: SparkSession, root: str, families: tuple[str, ...] = ("l
                 threshold = 0.5
             rows = sampling.undersample(train, LABEL, "row_id", training.SEED) if under else train
             train_in, test_in = model_input(rows, test)
-            model = estimator(family, **with_mlp_layers(train_in, params)).fit(train_in)
+            model = fit_chosen(family, params, train_in) if search else estimator(
+                family, **with_mlp_layers(train_in, params)).fit(train_in)
             yield (f"{family}_undersampled" if under else family), model, test_in, threshold, train_in
 
 
@@ -320,8 +388,8 @@ def feature_importance_report(spark: SparkSession, root: str, minimum: float = 0
 
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Search each family over the time folds, with and without undersampling, refit the choices
-    on all training rows, and score all eight models and the four voting rules on the holdout."""
+    """Search each family over the time folds, refit the choices on all training rows, with and
+    without undersampling, and score all eight models and the four voting rules on the holdout."""
     from aloft.plans import ensemble
 
     scores = None
@@ -339,24 +407,38 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
         "experiment", "n_rows", "precision", "recall", "f05")
 
 
-def top_contributions_of(contributions: DataFrame, k: int = 5, minimum: float = 0.1) -> DataFrame:
-    """Per row, the k largest positive and k largest negative contributions of size at least
-    ``minimum``, largest first, from an array of (feature, value) structs."""
-    pos = F.slice(F.array_sort(F.filter("contributions", lambda c: c["value"] >= minimum),
-                               lambda a, b: F.when(a["value"] > b["value"], -1).when(a["value"] < b["value"], 1)
-                               .otherwise(0)), 1, k)
-    neg = F.slice(F.array_sort(F.filter("contributions", lambda c: c["value"] <= -minimum),
-                               lambda a, b: F.when(a["value"] < b["value"], -1).when(a["value"] > b["value"], 1)
-                               .otherwise(0)), 1, k)
-    return contributions.select("row_id", pos.alias("top_positive"), neg.alias("top_negative"))
+def gbt_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Why the boosted trees call a holdout flight late: Shapley contributions of every feature, which
+    add up to the raw score from the common ``base``, and the largest of them in either direction.
+    The carriers' slots count as one feature."""
+    table = build_feature_table(spark, root)
+    train_in, test_in = model_input(table.where("split = 'train'"), table.where("split = 'test'"))
+    model = estimator("gbt", **FINAL_PARAMS["gbt"]).fit(train_in)
+    names = ["OP_CARRIER" if n.startswith("_carrier") else n for n in slot_names(train_in)]
+    raw = vector_to_array("rawPrediction")[1].alias("raw_score")
+    found = contributions(model.transform(test_in).select("row_id", "label", raw, "features"), read_trees(spark, model), names)
+    largest = largest_contributions()
+    return found.select("row_id", "label", "base", "raw_score", "contributions", *[c.alias(n) for n, c in largest.items()])
+
+
+def largest_contributions(k: int = 5, minimum: float = 0.1) -> dict[str, Column]:
+    """The k largest positive and k largest negative of a row's ``contributions``, (feature, value)
+    structs, of size at least ``minimum``, largest first."""
+    def ordered(kept: Column, sign: int) -> Column:
+        size = lambda c: sign * c["value"]
+        return F.slice(F.array_sort(kept, lambda a, b: F.when(size(a) > size(b), -1).when(size(a) < size(b), 1)
+                                    .otherwise(0)), 1, k)
+
+    return {"top_positive": ordered(F.filter("contributions", lambda c: c["value"] >= minimum), 1),
+            "top_negative": ordered(F.filter("contributions", lambda c: c["value"] <= -minimum), -1)}
 
 
 def top_contributions(spark: SparkSession, root: str) -> DataFrame:
     """The largest saved feature contributions of every scored row, for reporting."""
     saved = fd.read(spark, root, "feature_contributions").where("contribution is not null and not isnan(contribution)")
     once = saved.groupBy("row_id", "feature").agg(F.max("contribution").alias("value"))
-    return top_contributions_of(once.groupBy("row_id").agg(
-        F.array_sort(F.collect_list(F.struct("feature", "value"))).alias("contributions")))
+    rows = once.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("feature", "value"))).alias("contributions"))
+    return rows.select("row_id", *[c.alias(n) for n, c in largest_contributions().items()])
 
 
 def write_scores(spark: SparkSession, root: str) -> DataFrame:

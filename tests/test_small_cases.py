@@ -48,10 +48,16 @@ def test_whole_number_measures_out_of_range_are_unreadable(spark):
 def test_search_picks_the_best_combination(spark):
     grid = {"threshold": [0.1, 0.9], "a": [1, 2, 3], "b": [0, 5]}
     inputs = {f: (spark.range(1), spark.range(1)) for f in range(3)}
-    score = lambda model, val, thresholds: [model["a"] * 10 - model["b"] + t for t in thresholds]
-    found = validation.grid_search(spark, inputs, lambda train, params: params, score, grid)
+    fits = []
+
+    def run(train, val, combos):
+        fits.append(combos)
+        return [c["a"] * 10 - c["b"] + c["threshold"] for c in combos]
+
+    found = validation.grid_search(spark, inputs, run, grid, shared=("threshold", "b"))
+    assert len(fits) == 3 * 3 and all(len({c["a"] for c in own}) == 1 for own in fits)
     assert validation.param_grid(grid)[validation.select_best(found)] == {"threshold": 0.9, "a": 3, "b": 0}
-    assert found.where("fold = 0").count() == 12
+    assert found.groupBy("combo").count().where("count = 3").count() == 12 and found.where("n_folds <> 3").count() == 0
 
 
 def test_tree_models_fit_scaled_one_hot_slots(spark):
@@ -62,9 +68,14 @@ def test_tree_models_fit_scaled_one_hot_slots(spark):
     df = spark.createDataFrame(rows, f"row_id string, split string, {modeling.LABEL} double, OP_CARRIER string, {columns}")
     train, other = modeling.model_input(df, df.limit(100))
     assert "pagerank" in modeling.slot_names(train)
-    for family, params in (("forest", {"numTrees": 5}), ("gbt", {"maxIter": 3})):
-        model = modeling.estimator(family, **params).fit(train)
-        assert modeling.threshold_scores(model, other, [0.5])[0] > 0.9
+    forests = modeling.run_forests(train, other, [{"maxDepth": 4, "numTrees": n} for n in (5, 2)])
+    boosted = modeling.run_boosted(train, other, [{"maxIter": 3}])
+    linear = modeling.run_logistics(train, other, [
+        {"threshold": t, "regParam": 0.01, "elasticNetParam": 0.5, "maxIter": n} for t in (0.5, 1.1) for n in (1, 30)])
+    networks = modeling.run_networks(train, other, [
+        {"hidden": [4], "solver": "l-bfgs", "blockSize": b, "maxIter": n} for b in (32, 64) for n in (30, 60)])
+    assert min(forests + boosted + linear[1:2] + networks) > 0.9
+    assert linear[2:] == [0.0, 0.0] and networks[:2] == networks[2:]
 
 
 def test_threshold_of_a_worked_example(spark):

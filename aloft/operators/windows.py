@@ -48,16 +48,20 @@ def time_index(df: DataFrame, order: list[Column], name: str = "idx", partitions
 
 def trailing_rate(
     df: DataFrame, key: str, time: str, label: str, name: str, window_seconds: int = 86400, gap_seconds: int = 0,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Mean ``label`` of the same key's rows with time in [t − gap − window, t − gap − 1 s].
 
     With ``gap_seconds=0`` rows sharing the time t are excluded; an empty frame gives NULL.
     The frame runs over one row per (key, time) holding the label sum and count, and the
     result is joined back on (key, time), so the row count is kept and a hot key costs one
-    row per distinct time rather than one per event.
+    row per distinct time rather than one per event. With ``events`` the rates count the rows of
+    that frame instead, and ``df`` needs no label.
     """
     t = F.unix_seconds(F.col(time))
-    per_time = df.groupBy(key, t.alias("_t")).agg(F.sum(label).alias("_s"), F.count(label).alias("_n"))
+    rows = df if events is None else events.select(key, time, label).unionByName(
+        df.select(key, time).distinct().withColumn(label, F.lit(None).cast("double")))
+    per_time = rows.groupBy(key, t.alias("_t")).agg(F.sum(label).alias("_s"), F.count(label).alias("_n"))
     w = Window.partitionBy(key).orderBy("_t").rangeBetween(-gap_seconds - window_seconds, -gap_seconds - 1)
     rates = per_time.select(
         F.col(key).alias("_k"), "_t",
@@ -91,6 +95,24 @@ def previous_values(
         "_span", "_before", "_next", "_entity", "_in", "_carried")
 
 
+def latest_before(times: DataFrame, events: DataFrame, entity: str, time: str, span: Column, name: str) -> DataFrame:
+    """For each distinct (``entity``, ``time``) of ``times``: the entity's latest time in ``events``
+    that is strictly earlier, or NULL.
+
+    Both kinds of times form one ordered stream for each entity, split by ``span`` as in
+    :func:`previous_values`; the latest event of earlier spans is carried over.
+    """
+    stream = times.select(entity, time, F.lit(0).alias("_event")).unionByName(
+        events.select(entity, time, F.lit(1).alias("_event"))).where(F.col(entity).isNotNull())
+    stream = stream.groupBy(entity, time).agg(F.max("_event").alias("_event"), F.min("_event").alias("_asked"))
+    stream = stream.withColumns({"_span": span.cast("long"), "_at": F.when(F.col("_event") == 1, F.col(time))})
+    before = lambda order: Window.partitionBy(*order[:-1]).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = stream.groupBy(entity, "_span").agg(F.max("_at").alias("_last")).select(
+        entity, "_span", F.max("_last").over(before([entity, "_span"])).alias("_carried"))
+    own = stream.withColumn("_own", F.max("_at").over(before([entity, "_span", time]))).where("_asked = 0")
+    return own.join(carried, [entity, "_span"]).select(entity, time, F.coalesce("_own", "_carried").alias(name))
+
+
 def running_total(
     df: DataFrame, entity: str, order: list[str], span: Column, value: str, name: str,
 ) -> DataFrame:

@@ -300,19 +300,25 @@ def with_split(df: DataFrame, year: str = "YEAR") -> DataFrame:
     return df.withColumn("split", split_label(year))
 
 
-def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    """Left-join each flight to its origin airport's report in the bucket equal to its cutoff.
+def reports_at_cutoff(hourly: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """Hourly reports keyed by the (origin, cutoff) they hold for, as ``_iata`` and ``_bucket``.
 
-    The origin airport is the lookup row of the flight's IATA code (smallest ICAO if several);
-    its hourly row whose bucket equals the cutoff is the last routine report in the hour before
-    the cutoff. No carry-forward: no such report gives NULL weather. The row count is kept
-    because hourly rows are unique per (icao, bucket). The join is a shuffle on (airport, hour),
-    which spreads even a hub airport's flights over many hours.
+    The origin airport is the lookup row of an IATA code (smallest ICAO if several); its hourly row
+    whose bucket equals the cutoff is the last routine report in the hour before the cutoff.
     """
     chosen = bounded_broadcast(zone_by_code(lookup).select("icao"), LOOKUP_ROWS, bound_rows)
-    weather = hourly.join(chosen, "icao", "left_semi").select(
-        F.col("iata").alias("_iata"), F.col("bucket_utc").alias("_bucket"), "station_id", *WEATHER_COLUMNS
-    )
+    return hourly.join(chosen, "icao", "left_semi").select(
+        F.col("iata").alias("_iata"), F.col("bucket_utc").alias("_bucket"), "station_id", *WEATHER_COLUMNS)
+
+
+def join_weather(flights: DataFrame, hourly: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """Left-join each flight to its origin airport's last routine report before the cutoff.
+
+    No carry-forward: no report in that hour gives NULL weather. The row count is kept because hourly
+    rows are unique per (icao, bucket). The join is a shuffle on (airport, hour), which spreads even
+    a hub airport's flights over many hours.
+    """
+    weather = reports_at_cutoff(hourly, lookup, bound_rows)
     joined = flights.join(
         weather, (flights["ORIGIN"] == weather["_iata"]) & (flights["cutoff_utc"] == weather["_bucket"]), "left"
     )

@@ -259,8 +259,8 @@ def routine_reports(weather: DataFrame, lookup: DataFrame, bound_rows: int | Non
     return raw.join(serving, raw["STATION"] == serving["station_id"])
 
 
-def hourly_weather_from(weather: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
-    """One routine report per (airport, UTC hour bucket): the latest, measures cast to numbers.
+def latest_reports(weather: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """The latest routine report per (airport, UTC hour bucket), measures still as text.
 
     Reports are bucketed to the next local hour in the airport's zone, then reduced to the
     latest report per bucket with an aggregate that combines map-side before the shuffle, so
@@ -268,14 +268,19 @@ def hourly_weather_from(weather: DataFrame, lookup: DataFrame, bound_rows: int |
     """
     routine = routine_reports(weather, lookup, bound_rows)
     routine = routine.withColumn("bucket_utc", local_to_utc(report_bucket_seconds("DATE"), "tz"))
-    routine = routine.where(F.col("bucket_utc").isNotNull())
-    latest = latest_per_bucket(
-        routine,
-        keys=["icao", "bucket_utc"],
-        order=["DATE", *WEATHER_COLUMNS],
-        payload=["iata", "station_id", *WEATHER_COLUMNS],
-    )
-    return latest.select(
+    return later_reports(routine.where(F.col("bucket_utc").isNotNull()))
+
+
+def later_reports(reports: DataFrame) -> DataFrame:
+    """One report per (airport, hour bucket), the latest. Merging parts that were reduced apart gives
+    the same as reducing all reports at once."""
+    return latest_per_bucket(reports, keys=["icao", "bucket_utc"], order=["DATE", *WEATHER_COLUMNS],
+                             payload=["DATE", "iata", "station_id", *WEATHER_COLUMNS])
+
+
+def with_measures(reports: DataFrame) -> DataFrame:
+    """Reports with their measures cast to numbers."""
+    return reports.select(
         "icao", "iata", "station_id", "bucket_utc",
         *[lenient_double(c).alias(c) for c in WEATHER_DOUBLES],
         *[lenient_int(c).alias(c) for c in WEATHER_INTS],
@@ -283,6 +288,11 @@ def hourly_weather_from(weather: DataFrame, lookup: DataFrame, bound_rows: int |
     )
 
 
+def hourly_weather_from(weather: DataFrame, lookup: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """One routine report per (airport, UTC hour bucket): the latest, measures cast to numbers."""
+    return with_measures(latest_reports(weather, lookup, bound_rows))
+
+
 def hourly_weather_frame(spark: SparkSession, root: str, lookup: DataFrame | None = None) -> DataFrame:
     lookup = lookup if lookup is not None else station_lookup_frame(spark, root)
     return hourly_weather_from(read(spark, root, "weather"), lookup, lookup_bound(spark, root))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from aloft.sources.tables import path_exists
 
 BATCH = "batch_id"
 
@@ -23,10 +24,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_current(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame | None:
     """The latest row per key over all batches (or those below ``before``); None if empty."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    log = spark.read.parquet(path)
     if before is not None:
         log = log.where(F.col(BATCH) < before)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
@@ -34,7 +34,6 @@ def read_current(spark: SparkSession, path: str, keys: list[str], before: int |
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    try:
-        return [r[0] for r in spark.read.parquet(path).select(BATCH).distinct().collect()]
-    except AnalysisException:
+    if not path_exists(spark, path):
         return []
+    return [r[0] for r in spark.read.parquet(path).select(BATCH).distinct().collect()]

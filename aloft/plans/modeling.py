@@ -12,6 +12,8 @@ reuses one fitted probability column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -122,11 +124,23 @@ def model_input(train: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def model_input_job(spark: SparkSession, root: str) -> DataFrame:
-    """Label and feature vector for training and holdout rows, fitted on training rows."""
+    """Label and feature vector of every row, for each time fold and for the holdout.
+
+    ``role`` is ``train`` or ``val`` in the blocked folds, numbered by ``fold``. Without a fold it is
+    ``train`` for all training rows and ``test`` for the holdout. Fill values, carrier slots and
+    scales are fitted on the training rows of each part alone.
+    """
     table = build_feature_table(spark, root)
-    train, test = model_input(table.where("split = 'train'"), table.where("split = 'test'"))
-    both = train.unionByName(test)
-    return both.select("row_id", "split", "label", vector_to_array("features").alias("features"))
+    train = table.where("split = 'train'")
+    folds = scratch_table(training.blocked_folds_from(train), "folds")
+    parts = [(None, "test", train, table.where("split = 'test'"))]
+    for fold in range(5):
+        own = folds.where(F.col("fold") == fold)
+        parts.append((fold, "val", own.where("role = 'train'"), own.where("role = 'val'")))
+    inputs = [rows.select("row_id", F.lit(fold).cast("int").alias("fold"), F.lit(role).alias("role"), "label",
+                          vector_to_array("features").alias("features"))
+              for fold, other, *both in parts for role, rows in zip(("train", other), model_input(*both), strict=True)]
+    return reduce(DataFrame.unionByName, inputs)
 
 
 def estimator(family: str, **params):

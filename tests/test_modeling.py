@@ -17,10 +17,13 @@ def test_feature_table_keeps_rows(spark, sf001):
 
 def test_model_input_and_scores(spark, sf001):
     inputs = modeling.model_input_job(spark, sf001)
-    widths = {r[0] for r in inputs.select(F.size("features")).distinct().collect()}
-    assert len(widths) == 1
+    parts = {(r.fold, r.role): (r.n, r.widths) for r in inputs.groupBy("fold", "role").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(F.size("features")).alias("widths")).collect()}
+    assert set(parts) == {(None, "train"), (None, "test"), *((f, r) for f in range(5) for r in ("train", "val"))}
+    assert all(widths == 1 for _, widths in parts.values())
+    assert sum(n for (fold, _), (n, _) in parts.items() if fold is not None) == parts[None, "train"][0]
     scores = modeling.score_flights(spark, sf001)
-    assert scores.count() == inputs.where("split = 'test'").count()
+    assert scores.count() == parts[None, "test"][0]
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 

@@ -68,6 +68,8 @@ def test_tree_models_fit_scaled_one_hot_slots(spark):
     df = spark.createDataFrame(rows, f"row_id string, split string, {modeling.LABEL} double, OP_CARRIER string, {columns}")
     train, other = modeling.model_input(df, df.limit(100))
     assert "pagerank" in modeling.slot_names(train)
+    far = df.withColumns({"DISTANCE": F.lit(1e6), "OP_CARRIER": F.lit("new")})
+    assert modeling.model_input(df, far)[0].collect() == train.collect()  # other rows never shape the input
     forests = modeling.run_forests(train, other, [{"maxDepth": 4, "numTrees": n} for n in (5, 2)])
     boosted = modeling.run_boosted(train, other, [{"maxIter": 3}])
     linear = modeling.run_logistics(train, other, [
@@ -76,6 +78,8 @@ def test_tree_models_fit_scaled_one_hot_slots(spark):
         {"hidden": [4], "solver": "l-bfgs", "blockSize": b, "maxIter": n} for b in (32, 64) for n in (30, 60)])
     assert min(forests + boosted + linear[1:2] + networks) > 0.9
     assert linear[2:] == [0.0, 0.0] and networks[:2] == networks[2:]
+    chosen = modeling.fit_chosen("logistic", {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 30}, train)
+    assert modeling.scored(chosen, other).where("prediction = label").count() > 90
 
 
 def test_threshold_of_a_worked_example(spark):

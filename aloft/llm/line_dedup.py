@@ -7,9 +7,10 @@ sketches only pick the common lines; the verdict on these rests on exact counts.
 Copies of whole documents also put a line on many sites. They are another operator's business,
 and stripping their lines would leave torn texts behind. So the sites of a line are counted over
 one document for each fingerprint of its surroundings, and copies, however many, count once. The
-fingerprint of a line's surroundings is a hash of another line of the document: a common one if
-common lines make up most of the surroundings, as in copies, and else one of the document's own,
-so that several boilerplate lines on one page do not hide each other.
+fingerprint of a line's surroundings is a hash of another line of the document: a common one if the
+common lines alone would make two such documents near copies (three quarters of all five-word
+shingles), and else one of the document's own. So neither several boilerplate lines on one page nor
+a page that has little else hide each other.
 
 The first document with such a line, by id, keeps it; all others lose it.
 
@@ -29,6 +30,9 @@ from aloft.sources.tables import read_table, scratch_table, table
 MIN_SITES = 10
 #: Sketch precision: 2**10 registers, a relative standard error of 3.3 %.
 SKETCH_BITS = 10
+#: Words in a shingle, and how many shared shingles there are to each one of its own in a document
+#: that shares three quarters of the union with another of its kind.
+SHINGLE, SHARED_TO_OWN = 5, 6
 #: Lines count as common from this relative distance below the threshold (four errors).
 NEAR = 0.13
 
@@ -39,9 +43,9 @@ def _trimmed_lines(text: Column) -> Column:
 
 def line_table(docs: DataFrame, text_col: str, site_col: str, id_col: str) -> DataFrame:
     """One row for each line with text: document id and text hash, site, position, two independent
-    hashes of the line, and its length."""
+    hashes of the line, and its number of words."""
     hashes = F.transform(_trimmed_lines(F.col(text_col)), lambda x, i: F.struct(
-        i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("line"), F.hash(x).alias("line_2"), F.length(x).alias("chars")))
+        i.alias("at"), F.when(x != "", F.xxhash64(x)).alias("line"), F.hash(x).alias("line_2"), F.size(F.split(x, r"\s+")).alias("words")))
     own = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
         F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), hashes.alias("lines"),
@@ -56,14 +60,16 @@ def surroundings(lines: DataFrame, common: DataFrame) -> DataFrame:
     parts = marked.groupBy(
         "id", "text_hash", F.when(F.col("common"), F.col("line")).alias("shared"),
         F.when(F.col("common"), F.col("line_2")).alias("line_2"),
-    ).agg(F.min("line").alias("least"), F.sum("chars").alias("chars"), F.min("site").alias("site"))
+    ).agg(F.min("line").alias("least"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("n"), F.min("site").alias("site"))
     document, shared = Window.partitionBy("id", "text_hash"), F.col("shared")
-    own_chars = F.coalesce(F.sum(F.when(shared.isNull(), F.col("chars"))).over(document), F.lit(0))
-    other_chars = F.sum(F.when(shared.isNotNull(), F.col("chars"))).over(document) - F.col("chars")
+    # Every word starts a shingle, and a line of one's own also changes those that run into it.
+    own_shingles = F.coalesce(F.sum(F.when(shared.isNull(), F.col("words") + (SHINGLE - 1) * F.col("n"))).over(document), F.lit(0))
+    shared_shingles = F.sum("words").over(document) - (SHINGLE - 1) - own_shingles
+    near_copy = (own_shingles == 0) | (shared_shingles >= SHARED_TO_OWN * own_shingles)
     first, last = F.min("shared").over(document), F.max("shared").over(document)
     other = F.when(first != shared, first).when(last != shared, last)
     own = F.min(F.when(shared.isNull(), F.col("least"))).over(document)
-    family = F.coalesce(F.when(other_chars > own_chars, other), own, F.lit(0))
+    family = F.coalesce(F.when(near_copy, other), own, F.lit(0))
     return parts.select(shared.alias("line"), "line_2", "site", family.alias("family")).where("line is not null")
 
 

@@ -15,8 +15,11 @@ Nodes are searched without ever listing all their pairs:
    tell which documents have a look-alike in another component, and the full shingle sets of
    these are intersected. A block returns only as many links as join its components, never all.
 3. Where too many lie outside, as under a passage that thousands of unrelated documents quote,
-   documents first branch into child nodes by further minwise tokens, drawn so that linked
-   documents are expected to meet in :data:`MEETINGS` children, while unrelated ones part ways.
+   documents first branch into child nodes by further minwise tokens. Tokens that most of the node
+   shares, such as those of the passage, would not split it and are left out. The others are drawn
+   so that linked documents are expected to meet in :data:`MEETINGS` children, which leaves one link
+   in 40,000 unseen, while unrelated ones part ways. Documents that are linked by the passage alone
+   are also linked with the one that has the least besides it, so each is compared with that one.
 
 Signatures only find candidates. Every link is confirmed on the full shingle sets.
 
@@ -33,9 +36,9 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType
 
 from aloft.llm.components import connected_components
 from aloft.sources.tables import bounded_broadcast, read_table, scratch_table, table
@@ -52,7 +55,7 @@ LEAST_ESTIMATE = 0.61
 #: rows of the blocks they are compared with.
 SMALL_NODE, BLOCK = 4000, 4000
 #: Expected number of child nodes in which two linked documents of a node meet again.
-MEETINGS = 1.5
+MEETINGS = 4.0
 #: Shingles whose occurrences a block counts at a time.
 COLUMNS = 4096
 #: Most rows of a list of ids that is sent to every executor.
@@ -169,23 +172,71 @@ def full_sets(ids: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> Da
     return scratch_table(texts.mapInPandas(hashed, f"id {kind}, found binary"), "sets")
 
 
-def _branches(path: Column, depth: int) -> Column:
-    """Minwise tokens by which a document goes on from the node ``path``: each with probability
-    ``MEETINGS / (SIMILARITY * TOKENS)``, the same choice for every document in the node. The last
-    condition keeps a node from dying out: one token is always chosen."""
-    picks = F.transform(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.struct(
-        (F.pmod(F.xxhash64(path, i, F.lit(depth)), F.lit(1_000_000)) / 1e6).alias("draw"), i.alias("token")))
-    chosen = F.filter(picks, lambda p: p["draw"] < MEETINGS / (SIMILARITY * TOKENS))
-    return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.array_min(picks)))
+def common_tokens(rows: DataFrame) -> DataFrame:
+    """For each ``path`` in ``rows`` (path, tokens) the tokens that most of its documents have, as
+    ``common``. Every bit is put to the vote on its own, so counts stay small and can be added up. A
+    token without a majority gets some value that few documents have."""
+    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, own in batch.groupby("path")["tokens"]:
+                bits = np.unpackbits(np.frombuffer(b"".join(own), np.uint8).reshape(len(own), TOKENS), axis=1)
+                yield pd.DataFrame({"path": path, "place": np.arange(8 * TOKENS, dtype=np.int32),
+                                    "lead": 2 * bits.sum(0, dtype=np.int64) - len(own)})
+
+    def packed(places: pd.Series) -> pd.Series:
+        bits = np.zeros((len(places), 8 * TOKENS), np.uint8)
+        for own, at in zip(bits, places, strict=True):
+            own[at] = 1
+        return pd.Series([x.tobytes() for x in np.packbits(bits, axis=1)], dtype=object)
+
+    leads = rows.select("path", "tokens").mapInPandas(votes, "path long, place int, lead long").groupBy("path", "place").agg(
+        F.sum("lead").alias("lead"))
+    return leads.groupBy("path").agg(F.collect_list(F.when(F.col("lead") > 0, F.col("place"))).alias("places")).select(
+        "path", F.pandas_udf(packed, BinaryType())("places").alias("common"))
+
+
+@F.pandas_udf(IntegerType())
+def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Number of equal tokens of two signatures."""
+    if not len(a):
+        return pd.Series(dtype="int32")
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(a), TOKENS) for s in (a, b))
+    return pd.Series(np.count_nonzero(x == y, axis=1).astype(np.int32))
+
+
+def chosen_paths(rows: DataFrame) -> DataFrame:
+    """The child nodes of each document in ``rows`` (path, id, component, tokens, common, agreed), as
+    ``path, id, component``.
 
+    A token is drawn by its value and the node, so documents that share it take the same turn. The
+    more of a document is common to its node, the fewer other tokens it can share with a linked one,
+    and the more of them it follows: of two documents the lower share counts."""
+    kind = rows.schema["id"].dataType.simpleString()
+    union = 2 / (1 + SIMILARITY)  # of two sets of equal size, against one of them
 
-def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFrame | None:
+    def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start : start + 1000]
+                tokens, common = (np.frombuffer(b"".join(part[c]), np.uint8).reshape(-1, TOKENS) for c in ("tokens", "common"))
+                places = np.arange(TOKENS, dtype=np.uint64) * np.uint64(256) + tokens + np.uint64(1)
+                draws = _mixed(_mixed(part["path"].to_numpy(np.int64).view(np.uint64))[:, None] + places)
+                shared = np.maximum(SIMILARITY * TOKENS - part["agreed"].to_numpy() / union, 1)
+                row, token = np.nonzero((draws / 2.0**64 < (MEETINGS / shared)[:, None]) & (tokens != common))
+                yield pd.DataFrame({"path": _mixed(draws[row, token] + np.uint64(1)).view(np.int64),
+                                    "id": part["id"].to_numpy()[row], "component": part["component"].to_numpy()[row]})
+
+    return rows.select("path", "id", "component", "tokens", "common", "agreed").mapInPandas(
+        branch, f"path long, id {kind}, component {kind}")
+
+
+def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
     """The leaves below ``nodes`` (path, id) whose documents are in different components so far, cut
     into blocks: ``path, block, id, tokens, outside``, and ``here`` where the document belongs to
-    the block. Documents outside the main component visit every block. None if there are no such
-    leaves."""
+    the block. Documents outside the main component visit every block. Also the candidate pairs
+    (a, b) of each large node's most common document with others. None where there are none."""
     rows = nodes.join(labels, "id", "left").select("path", "id", F.coalesce("component", "id").alias("component"))
-    found, depth = [], 0
+    found, stars, depth = [], [], 0
     while True:
         rows = scratch_table(rows, f"depth-{depth}")
         sizes = rows.groupBy("path", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("path").agg(
@@ -204,11 +255,16 @@ def leaf_blocks(nodes: DataFrame, labels: DataFrame, reps: DataFrame) -> DataFra
         visited = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
         found.append(scratch_table(small.withColumn("block", F.explode(visited)).select(
             "path", "block", "id", "tokens", "outside", (F.col("own") == F.col("block")).alias("here")), "leaves"))
-        depth += 1
-        rows = rows.where(F.col("n_outside") > SMALL_NODE).select(
-            "path", "id", "component", "tokens", F.explode(_branches(F.col("path"), depth)["token"]).alias("token"),
-        ).select(F.xxhash64("path", "token", F.col("tokens").substr(F.col("token") + 1, F.lit(1))).alias("path"), "id", "component").distinct()
-    return reduce(DataFrame.union, found) if found else None
+        if mixed.where(F.col("n_outside") > SMALL_NODE).isEmpty():
+            break
+        large = scratch_table(rows.where(F.col("n_outside") > SMALL_NODE).select("path", "id", "component", "tokens"), "large")
+        large = large.join(scratch_table(common_tokens(large), "common"), "path")
+        large = scratch_table(large.withColumn("agreed", _agreement("tokens", "common")), "agreed")
+        centres = large.groupBy("path").agg(F.max(F.struct("agreed", "id", "tokens")).alias("centre"))
+        stars.append(scratch_table(large.join(centres, "path").where("id != centre.id").where(
+            _alike("tokens", "centre.tokens")).select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct(), "stars"))
+        rows, depth = chosen_paths(large).distinct(), depth + 1
+    return (reduce(DataFrame.union, x) if x else None for x in (found, stars))
 
 
 def look_alikes(leaves: DataFrame, labels: DataFrame) -> DataFrame:
@@ -295,7 +351,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     links = confirmed_links(stars.where(_alike("tokens_a", "tokens_b")).select("a", "b"), docs, text_col, id_col)
     labels = scratch_table(connected_components(links).withColumnRenamed("node", "id"), "labels")
 
-    leaves = leaf_blocks(nodes.select("path", "id"), labels, reps)
+    leaves, stars = leaf_blocks(nodes.select("path", "id"), labels, reps)
+    if stars is not None:
+        labels = merged_components(labels, confirmed_links(stars, docs, text_col, id_col))
     if leaves is not None:
         suspects = scratch_table(look_alikes(leaves, labels), "suspects")
         sets = full_sets(suspects.select("id"), docs, text_col, id_col)
@@ -312,6 +370,8 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows of ``docs`` that come first in their near-duplicate group, with all columns."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(bounded_broadcast(scratch_table(dropped, "dropped"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each near-duplicate group, with all columns. Rows are numbered for
+    this, so it holds for rows that repeat an id or have none, too."""
+    rows = scratch_table(docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns), "rows")
+    dropped = near_duplicates(rows, id_col="_row").where("_row != component_id").select("_row")
+    return rows.join(bounded_broadcast(scratch_table(dropped, "dropped"), BROADCAST_IDS), "_row", "left_anti").select(*docs.columns)

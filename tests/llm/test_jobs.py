@@ -49,6 +49,40 @@ def test_near_duplicates_link_at_three_quarters(spark):
     assert found == {(5, 196, 3), (3, 196, 3), (9, 196, 3), (2, 196, 2), (7, 0, 7), (8, 0, 8), (1, 1, 1), (4, 1, 1), (None, 1, None)}
 
 
+def groups_by_comparison(texts):
+    """Smallest id reachable over links of three quarters, from comparing every two texts."""
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("quoted", [30, 120, 400])
+def test_large_nodes_match_comparing_every_two_texts(spark, monkeypatch, quoted):
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 40)
+    rng, passage = np.random.default_rng(quoted), [f"p{i}" for i in range(quoted)]
+    texts = {}
+    for i in range(0, 450, 3):  # one passage in all; of three texts, two share most of the rest
+        own = [f"v{x}" for x in rng.integers(0, 10**6, 100)]
+        near = [*own[:95], *(f"v{x}" for x in rng.integers(0, 10**6, 5))]
+        other = [f"v{x}" for x in rng.integers(0, 10**6, int(rng.integers(20, 150)))]
+        texts |= {i + k: " ".join([*passage, *rest]) for k, rest in enumerate((own, near, other))}
+    rows = documents(spark, [(i, "a", t) for i, t in texts.items()])
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert found == groups_by_comparison(texts)
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = " ".join(WORDS[:90]), " ".join(WORDS[200:260])
+    rows = [(1, "a", text), (1, "a", text), (None, "b", text), (2, "a", other), (2, "a", text), (None, "a", None), (3, "a", "")]
+    found = near_dedup.keep_one_of_each_group(spark, documents(spark, rows), "").collect()
+    assert sorted(str(r.text) for r in found) == sorted(["", "None", text, other])
+
+
 def test_lines_of_many_sites_stay_once(spark):
     rows = [(i, f"s{i}", f"own text {i}\nAll rights reserved.\nmore of {i}") for i in range(12)]
     rows += [(100 + i, f"s{i}", "copied page\nwith two lines") for i in range(12)]  # copies of a whole document
@@ -72,6 +106,14 @@ def test_copies_and_repeats_do_not_hide_boilerplate(spark):
     assert all(found[100 + i] == "\n".join([*copy, f"copy {i}"]) for i in range(60))
 
 
+def test_short_pages_lose_boilerplate(spark):
+    footers = ["Terms of use", "Privacy policy", "Contact the owner of this site", "All rights reserved."]
+    rows = [(i, f"s{i}", "\n".join([f"Page {i}", *footers])) for i in range(40)]
+    found = {r.doc_id: r for r in line_dedup.remove_boilerplate(documents(spark, rows)).collect()}
+    assert found[0].text == rows[0][2]
+    assert all((found[i].text, found[i].n_removed_lines) == (f"Page {i}", 4) for i in range(1, 40))
+
+
 def test_bands_follow_labels_and_language(spark, tmp_path):
     rng = np.random.default_rng(5)
     noise = lambda n: ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(n)]

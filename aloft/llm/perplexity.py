@@ -1,14 +1,16 @@
 """Reject documents by plain text rules and by n-gram perplexity.
 
-For each language Spark counts all runs of four symbols in its documents. From these counts comes a
-modified Kneser-Ney model, stored as sorted arrays of packed runs and their log-probabilities; with
-32 symbols it has at most a million entries, whatever the corpus. A document passes if its
-perplexity lies in the band of its language, around the median. Noise lies above the band, and
-endless repetition below. The band is as wide as gives the fewest wrong verdicts on documents of
-the language whose quality is known.
+For each language Spark counts in how many documents each run of four characters occurs, so that a
+text that repeats itself does not make itself likely. From these counts comes a modified Kneser-Ney
+model, stored as sorted arrays of hashed runs and their log-probabilities. It grows with the corpus
+as far as the language has new runs to offer. A document passes if its
+perplexity, of a character as well as of a word, lies in the bands of its language, around the
+medians. Noise lies above a band, and endless repetition below. The bands are as wide as gives the
+fewest wrong verdicts on documents of the language whose quality is known.
 
 Odd input: a null or empty text has no words and fails; documents without a language form a
-language of their own; rows may repeat or lack an id. Other columns are ignored.
+language of their own; rows may repeat or lack an id; very long texts are read whole. Other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -24,11 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.llm.quality import held_out
-from aloft.llm.symbols import BITS, SYMBOLS, runs, symbols_of
 from aloft.sources.tables import bounded_broadcast, literal_table, read_table, scratch_table, table
 
-#: Symbols in the longest run the model knows.
-ORDER = 4
+#: Characters in the longest run the model knows, and bits of the hash of one. Most scripts
+#: lie below 2**15 and keep all their letters apart.
+ORDER, BITS = 4, 15
+SYMBOLS = 1 << BITS
+#: Runs that are counted at a time.
+COUNTED = 4_000_000
 #: Half the width of a band where no document's quality is known, in robust standard deviations of
 #: the log-perplexity.
 BAND = 6.0
@@ -40,6 +47,8 @@ TURN_BYTES = 64_000_000
 MIN_WORDS, MAX_REPEATED = 50, 50
 
 _NOT_IN_WORDS = b" \t\n\r\v\f" + bytes(range(0x80, 0xC0))  # with the bytes that continue a character
+#: What the bands are for: log-perplexity of a character, and of a word.
+MEASURES = ("log_perplexity", "word_log_perplexity")
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -61,39 +70,51 @@ def text_rules(text: bytes | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def character_runs(text: bytes | None) -> np.ndarray:
+    """Each character of a text in UTF-8 with those before it, :data:`ORDER` in all, hashed one by one
+    and packed into an integer, the first one highest."""
+    points = np.frombuffer((text or b"").decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.int64)
+    hashed = np.concatenate([np.zeros(ORDER - 1, np.int64), (points + (points >> BITS) * 1237) & (SYMBOLS - 1)])
+    out = hashed[: len(points)].copy()
+    for i in range(1, ORDER):
+        out <<= BITS
+        out |= hashed[i : i + len(points)]
+    return out
+
+
 def run_counts(texts: DataFrame) -> DataFrame:
-    """``run`` (packed symbols) and its number ``n`` over all of ``texts``, for each ``lang``."""
+    """``run`` and the number ``n`` of ``texts`` that have it, for each ``lang``."""
+    def counted(lang: str | None, found: list[np.ndarray]) -> pd.DataFrame:
+        seen, n = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"lang": None if pd.isna(lang) else lang, "run": seen, "n": n})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, own in batch.groupby("lang", dropna=False)["text"]:
-                total = np.zeros(SYMBOLS**ORDER, np.int64)
+                found, size = [], 0
                 for text in own:
-                    found = runs(_padded(text), ORDER)
-                    if len(found) > 20_000:
-                        total += np.bincount(found, minlength=len(total))
-                    else:
-                        np.add.at(total, found, 1)
-                seen = np.flatnonzero(total)
-                yield pd.DataFrame({"lang": None if pd.isna(lang) else lang, "run": seen.astype(np.int32), "n": total[seen]})
-
-    return texts.select("lang", "text").mapInPandas(count, "lang string, run int, n long").groupBy("lang", "run").agg(
+                    found.append(np.unique(character_runs(text)))
+                    size += len(found[-1])
+                    if size > COUNTED:
+                        yield counted(lang, found)
+                        found, size = [], 0
+                if size:
+                    yield counted(lang, found)
+
+    return texts.select("lang", "text").mapInPandas(count, "lang string, run long, n long").groupBy("lang", "run").agg(
         F.sum("n").alias("n"))
 
 
-def _padded(text: bytes | None) -> np.ndarray:
-    return np.concatenate([np.zeros(ORDER - 1, np.uint8), symbols_of(text)])
-
-
 @dataclass
 class KneserNey:
-    """Log-probabilities of the last symbol of each seen run, and for each context the weight of
+    """Log-probabilities of the last character of each seen run, and for each context the weight of
     the next shorter run, per order: pairs of a sorted array of packed runs and of values."""
 
     runs: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
 
     def log_probabilities(self, found: np.ndarray) -> np.ndarray:
-        """Log-probability of the last symbol of each run of :data:`ORDER` symbols."""
+        """Log-probability of the last character of each run of :data:`ORDER` characters."""
         out, left = np.zeros(len(found), np.float32), np.arange(len(found))
         for order in range(ORDER, 0, -1):
             keys, values = self.runs[order - 1]
@@ -108,31 +129,30 @@ class KneserNey:
             at = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
             out[left] += np.where(keys[at] == context, values[at], 0)
             found = found & ((1 << BITS * (order - 1)) - 1)
-        return out - np.where(np.isin(np.arange(len(out)), left), np.log(SYMBOLS), 0).astype(np.float32)
+        out[left] -= np.log(SYMBOLS)
+        return out
 
 
 def kneser_ney(seen: np.ndarray, counts: np.ndarray) -> KneserNey:
     """The model for packed runs and their counts. Lower orders count in how many different
     contexts a run occurs; the discounts of each order come from its rarest runs."""
-    table = np.zeros(SYMBOLS**ORDER)
-    table[seen] = counts
-    levels = [table.reshape(-1, SYMBOLS)]
-    for _ in range(ORDER - 1):
-        levels.insert(0, (levels[0].reshape(SYMBOLS, -1) > 0).sum(0).astype(float).reshape(-1, SYMBOLS))
-    lower, own_runs, contexts = np.full((1, SYMBOLS), 1 / SYMBOLS), [], []
-    for level in levels:
-        n = [max(float((level == k).sum()), 1.0) for k in range(1, 5)]
+    order = np.argsort(seen)
+    levels = [(seen[order].astype(np.int64), counts[order])]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, np.unique(levels[0][0] & ((1 << BITS * size) - 1), return_counts=True))
+    own_runs, contexts, shorter, lower = [], [], np.zeros(1, np.int64), np.full(1, 1 / SYMBOLS)
+    for size, (keys, times) in enumerate(levels):
+        n = [max(float((times == k).sum()), 1.0) for k in range(1, 5)]
         y = n[0] / (n[0] + 2 * n[1])
         discount = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.8])
-        taken = discount[np.minimum(level, 3).astype(int)]
-        total = np.maximum(level.sum(1, keepdims=True), 1e-9)
-        weight = np.where(level.sum(1, keepdims=True) > 0, taken.sum(1, keepdims=True) / total, 1.0)
-        shorter = np.tile(lower, (len(level) // len(lower), 1))
-        lower = (level - taken) / total + weight * shorter
-        keys = np.flatnonzero(level)
-        own_runs.append((keys.astype(np.int32), np.log(lower.ravel()[keys]).astype(np.float32)))
-        context = np.flatnonzero(level.sum(1))
-        contexts.append((context.astype(np.int32), np.log(weight[context, 0]).astype(np.float32)))
+        taken = discount[np.minimum(times, 3)]
+        context, first, of = np.unique(keys >> BITS, return_index=True, return_inverse=True)
+        total = np.add.reduceat(times, first).astype(float)
+        weight = np.add.reduceat(taken, first) / total
+        lower = (times - taken) / total[of] + weight[of] * lower[np.searchsorted(shorter, keys & ((1 << BITS * size) - 1))]
+        shorter = keys
+        own_runs.append((keys, np.log(lower).astype(np.float32)))
+        contexts.append((context, np.log(weight).astype(np.float32)))
     return KneserNey(own_runs, contexts)
 
 
@@ -146,8 +166,8 @@ def fit_models(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(texts: DataFrame, models: DataFrame) -> DataFrame:
-    """Id, language, counts of :func:`text_rules` and ``log_perplexity`` of a symbol under the model of
-    its language, for each of ``texts``."""
+    """Id, language, counts of :func:`text_rules` and the :data:`MEASURES` under the model of its
+    language, for each of ``texts``."""
     size = models.agg(F.sum(F.length("model"))).first()[0] or 0
     turns, out = 1 + size // TURN_BYTES, None
     for turn in range(turns):
@@ -160,21 +180,23 @@ def score_texts(texts: DataFrame, models: DataFrame) -> DataFrame:
                 found = pd.DataFrame([text_rules(t) for t in batch["text"]], columns=[x.split()[0] for x in RULES.split(", ")])
                 found.insert(0, "id", batch["id"])
                 found.insert(1, "lang", batch["lang"])
-                found["log_perplexity"] = [
-                    -float(own[None if pd.isna(lang) else lang].log_probabilities(runs(_padded(t), ORDER)).mean()) if t else None
-                    for lang, t in zip(batch["lang"], batch["text"], strict=True)]
+                logs = [own[None if pd.isna(lang) else lang].log_probabilities(character_runs(t)) if t else np.empty(0)
+                        for lang, t in zip(batch["lang"], batch["text"], strict=True)]
+                total = -np.array([x.sum(dtype=float) for x in logs])
+                for measure, n in zip(MEASURES, (np.array([len(x) for x in logs]), found["n_words"].to_numpy()), strict=True):
+                    found[measure] = np.where(n > 0, total / np.maximum(n, 1), None).astype(object)
                 yield found
 
         scored = texts.where(mine).mapInPandas(
-            score, f"id {texts.schema['id'].dataType.simpleString()}, lang string, {RULES}, log_perplexity double")
+            score, f"id {texts.schema['id'].dataType.simpleString()}, lang string, {RULES}, {', '.join(f'{m} double' for m in MEASURES)}")
         out = scored if out is None else out.unionByName(scored)
     return out
 
 
 def apply_rules(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", lang_col: str = "lang",
                 labels: DataFrame | None = None) -> DataFrame:
-    """For each document its id, the counts of :func:`text_rules`, ``base_failed``, the
-    ``log_perplexity`` of a symbol, its language's band ``low`` to ``high``, and ``kept``.
+    """For each document its id, the counts of :func:`text_rules`, ``base_failed``, ``kept``, and the
+    :data:`MEASURES`, each with the band ``low_*`` to ``high_*`` of its language.
 
     ``labels`` has the ``quality`` (1 good, 0 bad) of some ids, to choose the width of the bands."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
@@ -185,51 +207,61 @@ def apply_rules(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
             100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))), "perplexity")
     judged = scored.where("not base_failed")
     bands = scratch_table(language_bands(judged), "spreads")
-    widths, other = {}, BAND
+    widths, other = {}, (BAND, BAND)
     if labels is not None:
         widths, other = band_widths(judged.join(labels.select(F.col(id_col).alias("id"), "quality"), "id"), bands)
-    chosen = literal_table(docs.sparkSession, list(widths.items()), "width_lang string, own_width double")
-    width = F.coalesce("own_width", F.lit(other)) * F.col("spread")
-    bands = bands.join(chosen, bands["band_lang"].eqNullSafe(chosen["width_lang"]), "left").select(
-        "band_lang", (F.col("middle") - width).alias("low"), (F.col("middle") + width).alias("high"))
-    bands = bounded_broadcast(scratch_table(bands, "bands"), 100_000)
-    inside = F.col("log_perplexity").between(F.col("low"), F.col("high"))
+    chosen = literal_table(docs.sparkSession, [(lang, *own) for lang, own in widths.items()],
+                           "width_lang string, " + ", ".join(f"width_{m} double" for m in MEASURES))
+    bands = bands.join(chosen, bands["band_lang"].eqNullSafe(chosen["width_lang"]), "left")
+    edges = []
+    for measure, own in zip(MEASURES, other, strict=True):
+        width = F.coalesce(f"width_{measure}", F.lit(own)) * F.col(f"spread_{measure}")
+        edges += [(F.col(f"middle_{measure}") - width).alias(f"low_{measure}"), (F.col(f"middle_{measure}") + width).alias(f"high_{measure}")]
+    bands = bounded_broadcast(scratch_table(bands.select("band_lang", *edges), "bands"), 100_000)
+    inside = reduce(and_, (F.col(m).between(F.col(f"low_{m}"), F.col(f"high_{m}")) for m in MEASURES))
     return scored.join(bands, scored["lang"].eqNullSafe(bands["band_lang"]), "left").select(
         F.col("id").alias(id_col), *[x.split()[0] for x in RULES.split(", ")], "base_failed",
-        (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"), "log_perplexity", "low", "high")
+        (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
+        *[c for m in MEASURES for c in (m, f"low_{m}", f"high_{m}")])
 
 
 def language_bands(scored: DataFrame) -> DataFrame:
-    """``middle`` and ``spread`` of the log-perplexity for each language: the median and a robust
+    """``middle_*`` and ``spread_*`` of the :data:`MEASURES` for each language: the median and a robust
     standard deviation, from the middle half of the documents."""
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000))
-    spread = F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01))
-    return scored.groupBy(F.col("lang").alias("band_lang")).agg(quartiles.alias("q")).select(
-        "band_lang", F.col("q")[1].alias("middle"), spread.alias("spread"))
+    places = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    quartiles = scored.groupBy(F.col("lang").alias("band_lang")).agg(
+        *[F.percentile_approx(m, places, F.lit(10_000)).alias(m) for m in MEASURES])
+    return quartiles.select("band_lang", *[c for m in MEASURES for c in (
+        F.col(m)[1].alias(f"middle_{m}"), F.greatest((F.col(m)[2] - F.col(m)[0]) / 1.349, F.lit(0.01)).alias(f"spread_{m}"))])
 
 
-def band_widths(labelled: DataFrame, bands: DataFrame) -> tuple[dict[str | None, float], float]:
-    """Half the width of the band for each language with good and bad documents in ``labelled``, and
-    the one for all other languages, chosen over all documents."""
-    away = F.abs(F.col("log_perplexity") - F.col("middle")) / F.col("spread")
+def band_widths(labelled: DataFrame, bands: DataFrame) -> tuple[dict[str | None, tuple[float, ...]], tuple[float, ...]]:
+    """Half the widths of the bands for each language with good and bad documents in ``labelled``, and
+    those for all other languages, chosen over all documents."""
+    away = [F.abs(F.col(m) - F.col(f"middle_{m}")) / F.col(f"spread_{m}") for m in MEASURES]
     counts = (
         labelled.join(bands, labelled["lang"].eqNullSafe(bands["band_lang"]))
-        .groupBy("lang", F.least(F.ceil(away / STEP), F.lit(int(WIDEST / STEP) + 1)).cast("int").alias("step"))
+        .groupBy("lang", *[F.least(F.ceil(x / STEP), F.lit(int(WIDEST / STEP) + 1)).cast("int").alias(m)
+                           for x, m in zip(away, MEASURES, strict=True)])
         .agg(F.sum((F.col("quality") == 1).cast("long")).alias("good"), F.sum((F.col("quality") == 0).cast("long")).alias("bad"))
         .toPandas()
     )
-    both = {None if pd.isna(lang) else lang: best_width(own) for lang, own in counts.groupby("lang", dropna=False)
+    both = {None if pd.isna(lang) else lang: best_widths(own) for lang, own in counts.groupby("lang", dropna=False)
             if own["good"].sum() and own["bad"].sum()}
-    return both, best_width(counts) if both else BAND
+    return both, best_widths(counts) if both else (BAND, BAND)
 
 
-def best_width(counts: pd.DataFrame) -> float:
-    """The width with the fewest good documents outside and bad ones inside; of equal ones the
-    widest. ``counts`` has the documents by their distance from the median in steps."""
+def best_widths(counts: pd.DataFrame) -> tuple[float, float]:
+    """The widths with the fewest good documents outside and bad ones inside; of equal ones the
+    widest. ``counts`` has the documents by their distances from both medians in steps."""
     steps = int(WIDEST / STEP) + 2
-    good, bad = (np.bincount(counts["step"], counts[k], steps) for k in ("good", "bad"))
-    wrong = (good.sum() - np.cumsum(good) + np.cumsum(bad))[1:-1]
-    return float(STEP * (len(wrong) - np.argmin(wrong[::-1])))
+    wrong = np.full((steps, steps), counts["good"].sum(), float)
+    for column, sign in (("bad", 1), ("good", -1)):
+        inside = np.zeros((steps, steps))
+        np.add.at(inside, tuple(counts[m] for m in MEASURES), counts[column])
+        wrong += sign * inside.cumsum(0).cumsum(1)
+    best = np.argwhere(wrong[1:-1, 1:-1] == wrong[1:-1, 1:-1].min()) + 1
+    return tuple(float(STEP * x) for x in best[best.sum(1).argmax()])
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

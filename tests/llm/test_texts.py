@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aloft.llm import chat, decontaminate, main_text, perplexity, piece_bpe, pseudo_likelihood, quality
-from aloft.llm.symbols import BITS, SYMBOLS, runs, symbols_of
+from aloft.llm.symbols import runs, symbols_of
 from aloft.llm.url_rules import RULES, Rule, RuleSweep, reversed_host
 
 PARTS = st.lists(st.sampled_from([
@@ -88,13 +88,26 @@ def test_rules_count_repeated_words():
     assert perplexity.text_rules(None) == (0, 0, 0, 0, 0)
 
 
+def model_of(texts):
+    return perplexity.kneser_ney(*np.unique(np.concatenate([np.unique(perplexity.character_runs(t.encode())) for t in texts]), return_counts=True))
+
+
 def test_kneser_ney_sums_to_one():
-    found = runs(np.random.default_rng(0).integers(0, SYMBOLS, 20_000, np.uint8) % 7, perplexity.ORDER)
-    seen, counts = np.unique(found, return_counts=True)
-    model = perplexity.kneser_ney(seen, counts)
-    for context in (0, int(found[5]) >> BITS, SYMBOLS**3 - 1):  # the last was never seen
-        every = np.arange(SYMBOLS, dtype=np.int32) + (context << BITS)
-        assert np.exp(model.log_probabilities(every)).sum() == pytest.approx(1, abs=1e-3)
+    text = "".join(np.random.default_rng(0).choice(list("abcdé д"), 20_000))
+    model, bits = model_of([text]), perplexity.BITS
+    for context in (0, int(perplexity.character_runs(text[:9].encode())[-1]) >> bits, 2**40 + 7):  # the last was never seen
+        every = np.arange(perplexity.SYMBOLS) + (context << bits)
+        assert np.exp(model.log_probabilities(every).astype(float)).sum() == pytest.approx(1, abs=1e-3)
+
+
+@pytest.mark.parametrize("words", ["кошка сидела на старом ковре и смотрела как собака спит у двери", "η γάτα κοιμάται πάνω στο παλιό χαλί του σπιτιού"])
+def test_shuffled_letters_are_less_likely_in_any_script(words):
+    rng = np.random.default_rng(8)
+    text = lambda: " ".join(rng.choice(words.split(), 60))
+    model, own = model_of([text() for _ in range(50)]), text()
+    mixed = "".join(rng.permutation(list(own)))
+    score = lambda t: float(model.log_probabilities(perplexity.character_runs(t.encode())).mean())
+    assert score(own) > score(mixed) + 2
 
 
 def test_network_prefers_texts_like_those_it_saw():

@@ -4,6 +4,7 @@ are made up for the tests."""
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -146,6 +147,42 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_unmarked_paragraphs_stay_with_their_neighbours():
+    long = "A sentence of an article that says something, at some length, about tea and about cake. " * 3
+    menu = "".join(f"<li><a href='/{i}'>Entry {i}</a></li>" for i in range(6))
+    html = f"<ul>{menu}</ul><div><p>{long}</p><p>And so on</p><p>{long}</p></div>"
+    blocks = main_text.page_blocks(html)
+    costs, edges = main_text.page_graph(blocks, main_text.PLAIN_COSTS)
+    assert main_text.main_text(html) == "\n\n".join([long.strip(), "And so on", long.strip()])
+    assert not main_text.minimum_cut(costs, [])[7], "without edges the short paragraph goes"
+    marked = main_text.page_graph(main_text.page_blocks(PAGE), main_text.PLAIN_COSTS)
+    assert main_text.minimum_cut(*marked) != main_text.minimum_cut(marked[0], [])
+
+
+def test_costs_learned_from_marked_pages_hold_on_unmarked_ones():
+    rng = np.random.default_rng(8)
+    text = lambda n: " ".join(rng.choice("tea cake, cup. milk and with some".split(), n))
+    links = lambda: "".join(f"<li><a href='/'>{text(2)}</a></li>" for _ in range(5))
+    body = lambda: "".join(f"<p>{text(40)} end.</p>" for _ in range(4))
+    pages = [f"<nav>{links()}</nav><article>{body()}</article>" for _ in range(60)]
+    weights = main_text.weights_of(main_text.label_moments(pages[:30]))
+    for page in pages[30:]:
+        bare = page.replace("nav>", "div>").replace("article>", "div>")
+        assert main_text.main_text(bare, weights) == main_text.main_text(page, weights) != ""
+    assert (main_text.weights_of(main_text.label_moments([None, "", "<p>x"])) == main_text.PLAIN_COSTS).all()
+
+
+@pytest.mark.parametrize("page", [
+    lambda i: f"<p>{'word ' * (i * 7919 % 60)}x</p>",
+    lambda i: f"<p>{'word ' * (24 if i < 79_000 else 1)}x</p>",
+    lambda i: f"<li><a href='/'>{i}</a><div>{'word ' * 30}",
+])
+def test_work_grows_with_the_blocks_of_a_page(page):
+    start = time.process_time()
+    main_text.main_text("".join(map(page, range(80_000))))
+    assert time.process_time() - start < 40
+
+
 def test_minimum_cut_is_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(40):

@@ -1,21 +1,21 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network sees three symbols on either side of a masked one and predicts it. The sum of the
-log-probabilities of all symbols of a document, each given its surroundings, is the document's
+A small network sees two tokens on either side of a masked one and predicts it. The sum of the
+log-probabilities of all tokens of a document, each given its surroundings, is the document's
 pseudo-log-likelihood.
 
-Every document gives one in :data:`MASK_EVERY` of its positions for training, so the training data
-grow with the corpus. Spark counts equal windows and deals them to tasks. In each round every task
-trains a copy of the network on its share with numpy, and Spark averages the copies, each weighted
-by its share. Only the average, a few thousand numbers, passes through the driver.
+Tokens are words, signs, and single characters of scripts that write no spaces. A hash deals them to
+:data:`SLOTS` slots, whatever their language; the network reads and predicts slots. Every position of
+every text is masked once for training. Each task trains a copy of the network on its texts with numpy,
+and Spark averages the copies, each weighted by its tokens. Only the average reaches the driver.
 
-Odd input: a null or empty text has no symbols, a sum of 0 and no mean; rows may repeat or lack an
-id; without any text to learn from all symbols count as equally likely. Other columns are ignored.
+Odd input: a null, empty or blank text has no tokens, a sum of 0 and no mean; rows may repeat or lack an
+id; without any text to learn from all slots count as equally likely. Very long texts are read in
+pieces. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,117 +23,172 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.llm.symbols import BITS, SYMBOLS, runs, symbols_of
-from aloft.sources.tables import read_table, scratch_table, table
-
-#: Symbols seen on either side, and units of the hidden layer.
-SIDE, HIDDEN = 3, 16
-#: One in so many positions is masked for training, and rounds of averaging.
-MASK_EVERY, ROUNDS = 32, 4
-
-_SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
+from aloft.sources.tables import read_table, table
+
+#: Slots for tokens: so many groups of so many. Slot 0 stands for the edge of a text.
+GROUPS = 64
+SLOTS = GROUPS * GROUPS
+#: Tokens seen on either side, and units of the hidden layer.
+SIDE, HIDDEN = 2, 16
+#: Size of the training steps.
+RATE = 0.1
+#: Rounds of averaging; every text takes part in one of them.
+ROUNDS = 2
+#: Positions of one training step and of one scoring step, and bytes of a text that are split at a time.
+STEP, SCORE_STEP, PIECE = 4096, 16384, 1 << 18
+
+#: Weights: of the seen tokens, the hidden layer's bias, of the groups, and of the slots within each group.
+_SHAPES = ((2 * SIDE, SLOTS, HIDDEN), (HIDDEN,), (HIDDEN + 1, GROUPS), (GROUPS, HIDDEN + 1, GROUPS))
 _SIZES = [int(np.prod(s)) for s in _SHAPES]
 
+#: Kind of a character by its first byte in UTF-8: 0 blank, 1 part of a word, 2 a token by itself.
+_KIND = np.full(256, 2, np.uint8)
+_KIND[:0x21] = _KIND[0x7F] = 0
+_KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xE0)]] = 1
+_BLANK = _KIND == 0
+#: Factors of the bytes of a token, by their place in it.
+_FACTORS = np.random.default_rng(3).integers(1, 1 << 32, 64, np.uint32) | 1
+
+
+def token_slots(text: bytes | None) -> np.ndarray:
+    """Slots of the tokens of a text in UTF-8."""
+    found, at, text = [np.empty(0, np.uint16)], 0, text or b""
+    while at < len(text):
+        end = at + PIECE
+        if end < len(text):
+            end = text.rfind(b" ", at, end) + 1 or end
+        found.append(_piece_slots(np.frombuffer(text[at:end], np.uint8)))
+        at = end
+    return np.concatenate(found)
+
+
+def _piece_slots(piece: np.ndarray) -> np.ndarray:
+    firsts = np.flatnonzero((piece & 0xC0) != 0x80)
+    kinds = _KIND[piece[firsts]]
+    starts_here = kinds == 2
+    starts_here[:1] |= kinds[:1] == 1
+    starts_here[1:] |= (kinds[1:] == 1) & (kinds[:-1] != 1)
+    starts = firsts[starts_here]
+    if not len(starts):
+        return np.empty(0, np.uint16)
+    piece = piece[starts[0]:]
+    starts = (starts - starts[0]).astype(np.int32)
+    place = np.arange(len(piece), dtype=np.int32) - np.repeat(starts, np.diff(starts, append=len(piece)))
+    values = np.where(_BLANK[piece], 0, piece).astype(np.uint32) * _FACTORS[place & 63]
+    sums = np.add.reduceat(values, starts, dtype=np.uint32)
+    sums = (sums ^ sums >> 15) * np.uint32(0x9E3779B1)
+    return np.maximum(sums >> 20, 1).astype(np.uint16)
+
+
+def joined_texts(slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array with edges between them, and the positions of their tokens."""
+    edge = np.zeros(SIDE, np.uint16)
+    stream = np.concatenate([edge, *(part for text in slots for part in (text, edge))])
+    return stream, np.flatnonzero(stream)
+
 
 def unpacked(weights: np.ndarray) -> list[np.ndarray]:
-    """Weights of both layers, from one flat array."""
+    """Weights of all layers, from one flat array."""
     return [w.reshape(s) for w, s in zip(np.split(weights, np.cumsum(_SIZES)[:-1]), _SHAPES, strict=True)]
 
 
 def first_weights(seed: int = 11) -> np.ndarray:
     """Random weights to start from."""
     rng = np.random.default_rng(seed)
-    return np.concatenate([rng.normal(0, 0.2, _SIZES[0]), np.zeros(HIDDEN), rng.normal(0, 0.2, _SIZES[2]), np.zeros(SYMBOLS)])
-
-
-def _padded(text: bytes | None) -> np.ndarray:
-    edge = np.zeros(SIDE, np.uint8)
-    return np.concatenate([edge, symbols_of(text), edge])
-
-
-def masked_windows(docs: DataFrame, text_col: str) -> DataFrame:
-    """Windows around masked positions of all texts, packed, with their number ``n``."""
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [runs(_padded(t), 2 * SIDE + 1)[zlib.crc32(t) % MASK_EVERY :: MASK_EVERY] for t in batch["text"] if t]
-            windows, n = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
-            yield pd.DataFrame({"window": windows, "n": n})
-
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInPandas(gather, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
-
-
-def train_on(windows: np.ndarray, n: np.ndarray, weights: np.ndarray, rate: float, rng: np.random.Generator) -> np.ndarray:
-    """One pass over counted windows in random order, by gradient steps with momentum."""
-    tables, bias, out, out_bias = (w.copy() for w in unpacked(weights))
-    moves = [np.zeros_like(w) for w in (tables, bias, out, out_bias)]
-    places = [i for i in range(2 * SIDE + 1) if i != SIDE]
-    order = rng.permutation(len(windows))
-    for start in range(0, len(order), 1024):
-        rows = order[start : start + 1024]
-        at = windows[rows, None] >> (BITS * np.arange(2 * SIDE, -1, -1)) & (SYMBOLS - 1)
-        share = n[rows] / n[rows].sum()
-        hidden = np.tanh(sum(tables[k][at[:, i]] for k, i in enumerate(places)) + bias)
-        guess = np.exp(_log_softmax(hidden @ out + out_bias))
-        guess[np.arange(len(rows)), at[:, SIDE]] -= 1
-        guess *= share[:, None]
-        back = (guess @ out.T) * (1 - hidden * hidden)
-        slopes = np.zeros_like(tables)
-        for k, i in enumerate(places):
-            slopes[k] = np.eye(SYMBOLS)[at[:, i]].T @ back
-        for w, move, slope in zip((tables, bias, out, out_bias), moves, (slopes, back.sum(0), hidden.T @ guess, guess.sum(0)), strict=True):
-            move *= 0.9
-            move -= rate * slope
-            w += move
-    return np.concatenate([w.ravel() for w in (tables, bias, out, out_bias)])
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    return np.concatenate([rng.normal(0, 0.1, _SIZES[0]), np.zeros(sum(_SIZES[1:]))]).astype(np.float32)
+
+
+def _hidden(stream: np.ndarray, at: np.ndarray, seen: np.ndarray, bias: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Slots around each position, and the hidden layer with a constant unit at its end."""
+    around = [stream[at + k] for k in range(-SIDE, SIDE + 1) if k]
+    units = np.ones((len(at), HIDDEN + 1), np.float32)
+    units[:, :-1] = np.tanh(sum(seen[k][slots] for k, slots in enumerate(around)) + bias)
+    return around, units
+
+
+def _by_group(own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Groups that occur among slots, each with the rows that are in it."""
+    groups = own // GROUPS
+    order, ends = np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=GROUPS))
+    for group, rows in enumerate(np.split(order, ends[:-1])):
+        if len(rows):
+            yield group, rows
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(np.clip(x, -60, 60, out=x), out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
+
+
+def train_on(slots: list[np.ndarray], weights: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+    """One pass over all positions of some texts in random order; changes ``weights``. A weight moves by
+    the sum of its slopes over the root of the number of positions that use it."""
+    seen, bias, groups, members = unpacked(weights)
+    stream, at = joined_texts(slots)
+    rng.shuffle(at)
+    for start in range(0, len(at), STEP):
+        rows = at[start : start + STEP]
+        own = stream[rows]
+        around, units = _hidden(stream, rows, seen, bias)
+        miss = _softmax(units @ groups)
+        miss[np.arange(len(rows)), own // GROUPS] -= 1
+        back = miss @ groups.T
+        groups -= rate / len(rows) ** 0.5 * (units.T @ miss)
+        for group, those in _by_group(own):
+            miss = _softmax(units[those] @ members[group])
+            miss[np.arange(len(those)), own[those] % GROUPS] -= 1
+            back[those] += miss @ members[group].T
+            members[group] -= rate / len(those) ** 0.5 * (units[those].T @ miss)
+        back = back[:, :-1] * (1 - units[:, :-1] ** 2)
+        bias -= rate / len(rows) ** 0.5 * back.sum(0)
+        for k, slots_there in enumerate(around):
+            uses = np.bincount(slots_there, minlength=SLOTS)[slots_there]
+            cells = slots_there[:, None].astype(np.int64) * HIDDEN + np.arange(HIDDEN)
+            np.subtract.at(seen[k].reshape(-1), cells.ravel(), (back * (rate / np.sqrt(uses, dtype=np.float32))[:, None]).ravel())
 
 
 def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
     """Weights of a network trained on all texts in ``docs``."""
-    windows, weights = scratch_table(masked_windows(docs, text_col), "windows"), first_weights()
+    texts, weights, learned = docs.select(F.col(text_col).cast("binary").alias("text")), first_weights(), False
     for turn in range(rounds):
 
         def train(batches: Iterator[pd.DataFrame], start: np.ndarray = weights, turn: int = turn) -> Iterator[pd.DataFrame]:
-            own, total, rng = start, 0, np.random.default_rng(turn)
+            own, total, rng = start.copy(), 0, np.random.default_rng(turn)
             for batch in batches:
-                own = train_on(batch["window"].to_numpy(), batch["n"].to_numpy(), own, 0.3 / (1 + turn), rng)
-                total += int(batch["n"].sum())
+                slots = [token_slots(t) for t in batch["text"]]
+                train_on(slots, own, RATE / (1 + turn), rng)
+                total += sum(map(len, slots))
             if total:
-                yield pd.DataFrame({"i": np.arange(len(own), dtype=np.int32), "part": own * total, "total": total})
+                yield pd.DataFrame({"i": np.arange(len(own), dtype=np.int32), "part": own.astype(float) * total, "total": total})
 
-        copies = windows.mapInPandas(train, "i int, part double, total long")
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        copies = share.mapInPandas(train, "i int, part double, total long")
         mean = copies.groupBy("i").agg((F.sum("part") / F.sum("total")).alias("w")).toPandas().sort_values("i")
         if len(mean):
-            weights = mean["w"].to_numpy()
-    return weights if not windows.isEmpty() else np.zeros(len(weights))
+            weights, learned = mean["w"].to_numpy(np.float32), True
+    return weights if learned else np.zeros_like(weights)
 
 
 class Scorer:
-    """The trained network, with the first layer summed up beforehand for all runs of one side."""
+    """The trained network."""
 
     def __init__(self, weights: np.ndarray) -> None:
-        tables, bias, self.out, self.out_bias = (w.astype(np.float32) for w in unpacked(weights))
-        every = np.arange(SYMBOLS**SIDE)[:, None] >> (BITS * np.arange(SIDE - 1, -1, -1)) & (SYMBOLS - 1)
-        self.left = sum(tables[i][every[:, i]] for i in range(SIDE)) + bias
-        self.right = sum(tables[SIDE + i][every[:, i]] for i in range(SIDE))
-
-    def log_likelihood(self, text: bytes | None) -> float:
-        """Sum over the symbols of a text of their log-probability, given their surroundings."""
-        symbols, total = _padded(text), 0.0
-        sides, n = runs(symbols, SIDE), len(text or b"")
-        for i in range(0, n, 4096):
-            stop = min(i + 4096, n)
-            hidden = np.tanh(self.left[sides[i:stop]] + self.right[sides[i + SIDE + 1 : stop + SIDE + 1]])
-            guess = hidden @ self.out + self.out_bias
-            own = guess[np.arange(stop - i), symbols[i + SIDE : stop + SIDE]]
-            top = guess.max(1)
-            total += float((own - top - np.log(np.exp(guess - top[:, None]).sum(1))).sum(dtype=np.float64))
-        return total
+        self.seen, self.bias, self.groups, self.members = unpacked(weights.astype(np.float32))
+
+    def log_likelihoods(self, slots: list[np.ndarray]) -> np.ndarray:
+        """For each text the sum over its tokens of their log-probability, given their surroundings."""
+        stream, at = joined_texts(slots)
+        found = np.zeros(len(at) + 1)
+        for start in range(0, len(at), SCORE_STEP):
+            rows = at[start : start + SCORE_STEP]
+            own = stream[rows]
+            _, units = _hidden(stream, rows, self.seen, self.bias)
+            chance = _softmax(units @ self.groups)[np.arange(len(rows)), own // GROUPS]
+            for group, those in _by_group(own):
+                chance[those] *= _softmax(units[those] @ self.members[group])[np.arange(len(those)), own[those] % GROUPS]
+            found[start + 1 : start + 1 + len(rows)] = np.log(np.maximum(chance, 1e-30))
+        return np.diff(np.cumsum(found)[np.cumsum([0, *map(len, slots)])])
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -144,8 +199,8 @@ def score_documents(docs: DataFrame, weights: np.ndarray, text_col: str = "text"
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(weights)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "n_tokens": [len(t or b"") for t in batch["text"]],
-                                "log_likelihood": [scorer.log_likelihood(t) for t in batch["text"]]})
+            slots = [token_slots(t) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "n_tokens": list(map(len, slots)), "log_likelihood": scorer.log_likelihoods(slots)})
 
     return texts.mapInPandas(score, f"id {kind}, n_tokens long, log_likelihood double").select(
         F.col("id").alias(id_col), "n_tokens", "log_likelihood",

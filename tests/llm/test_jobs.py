@@ -143,7 +143,7 @@ def test_empty_tables_and_odd_rows(spark, rows):
     weights = pseudo_likelihood.fit_network(docs, rounds=1)
     assert pseudo_likelihood.score_documents(docs, weights).count() == n
     pages = docs.withColumnsRenamed({"text": "html", "source": "url"})
-    assert main_text.extract_main_text(pages).count() == url_rules.judge_urls(pages, url_rules.RULES).count() == n
+    assert main_text.extract_main_text(pages, weights=main_text.fit_costs(pages)).count() == n == url_rules.judge_urls(pages, url_rules.RULES).count()
     assert chat.formatted_digests(docs.withColumnRenamed("source", "record"), "doc_id").count() == n
 
 

@@ -13,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aloft.llm import chat, decontaminate, main_text, perplexity, piece_bpe, pseudo_likelihood, quality
-from aloft.llm.symbols import runs, symbols_of
 from aloft.llm.url_rules import RULES, Rule, RuleSweep, reversed_host
 
 PARTS = st.lists(st.sampled_from([
@@ -111,15 +110,30 @@ def test_shuffled_letters_are_less_likely_in_any_script(words):
     assert score(own) > score(mixed) + 2
 
 
-def test_network_prefers_texts_like_those_it_saw():
-    text = b"the cat sat on the mat and the dog sat on the log " * 40
-    windows, n = np.unique(runs(np.pad(symbols_of(text), 3), 7), return_counts=True)
+@pytest.mark.parametrize("words", [
+    "the cat sat on the mat and the dog sat on the log", "кошка сидела на старом ковре и смотрела как собака спит у двери",
+    "猫坐在垫子上看着狗睡觉"])
+def test_network_prefers_texts_like_those_it_saw(words):
+    text = words.encode() + b" "
     weights, rng = pseudo_likelihood.first_weights(), np.random.default_rng(1)
-    for _ in range(200):
-        weights = pseudo_likelihood.train_on(windows, n, weights, 0.3, rng)
-    score = pseudo_likelihood.Scorer(weights).log_likelihood
-    assert score(b"the dog sat on the mat") > score(b"tah god tas no eht tam") + 5
-    assert score(None) == 0
+    own = pseudo_likelihood.token_slots(text * 3)
+    for _ in range(40):
+        pseudo_likelihood.train_on([own] * 20, weights, 0.1, rng)
+    none = pseudo_likelihood.token_slots(None)
+    good, mixed, empty = pseudo_likelihood.Scorer(weights).log_likelihoods([own, rng.permutation(own), none])
+    assert good > mixed + 5 and empty == 0
+
+
+@given(st.lists(st.sampled_from(["ab", "naïve", "x" * 70, "Ж7", "語", ",", "€"]), max_size=30))
+def test_tokens_have_slots_of_their_own(tokens):
+    alone = [pseudo_likelihood.token_slots(t.encode()).tolist() for t in tokens]
+    assert all(len(slots) == 1 and 0 < slots[0] < pseudo_likelihood.SLOTS for slots in alone)
+    assert pseudo_likelihood.token_slots(" \n".join(["", *tokens, ""]).encode()).tolist() == sum(alone, [])
+
+
+def test_long_texts_are_split_between_tokens():
+    text = b"some words of a long text, " * 30_000
+    assert (pseudo_likelihood.token_slots(text) == np.tile(pseudo_likelihood.token_slots(text[:27]), 30_000)).all()
 
 
 def test_quality_model_learns_without_negatives():

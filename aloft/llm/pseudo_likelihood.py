@@ -106,18 +106,27 @@ def _hidden(stream: np.ndarray, at: np.ndarray, seen: np.ndarray, bias: np.ndarr
     return around, units
 
 
-def _by_group(own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Groups that occur among slots, each with the rows that are in it."""
-    groups = own // GROUPS
-    order, ends = np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=GROUPS))
-    for group, rows in enumerate(np.split(order, ends[:-1])):
-        if len(rows):
-            yield group, rows
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(np.clip(x, -60, 60, out=x), out=x)
-    x /= x.sum(1, keepdims=True)
+def _sorted_by_group(stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Order of positions that brings the slots of one group together, and where each group then lies."""
+    groups = (stream[at] // GROUPS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    return np.argsort(groups, kind="stable"), [(g, slice(i, j)) for g, (i, j) in enumerate(zip([0, *ends], ends)) if i < j]
+
+
+_ONES = np.ones(GROUPS, np.float32)
+
+
+def _powers(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials and their sums by row; both stay finite."""
+    np.exp(np.clip(x, -60, 60, out=x), out=x)
+    return x, x @ _ONES
+
+
+def _miss(x: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Slopes of the loss: predicted probabilities less the truth."""
+    x, total = _powers(x)
+    x *= (1 / total)[:, None]
+    x[np.arange(len(x)), own] -= 1
     return x
 
 
@@ -129,17 +138,17 @@ def train_on(slots: list[np.ndarray], weights: np.ndarray, rate: float, rng: np.
     rng.shuffle(at)
     for start in range(0, len(at), STEP):
         rows = at[start : start + STEP]
+        order, members_at = _sorted_by_group(stream, rows)
+        rows = rows[order]
         own = stream[rows]
         around, units = _hidden(stream, rows, seen, bias)
-        miss = _softmax(units @ groups)
-        miss[np.arange(len(rows)), own // GROUPS] -= 1
+        miss = _miss(units @ groups, own // GROUPS)
         back = miss @ groups.T
         groups -= rate / len(rows) ** 0.5 * (units.T @ miss)
-        for group, those in _by_group(own):
-            miss = _softmax(units[those] @ members[group])
-            miss[np.arange(len(those)), own[those] % GROUPS] -= 1
+        for group, those in members_at:
+            miss = _miss(units[those] @ members[group], own[those] % GROUPS)
             back[those] += miss @ members[group].T
-            members[group] -= rate / len(those) ** 0.5 * (units[those].T @ miss)
+            members[group] -= rate / len(miss) ** 0.5 * (units[those].T @ miss)
         back = back[:, :-1] * (1 - units[:, :-1] ** 2)
         bias -= rate / len(rows) ** 0.5 * back.sum(0)
         for k, slots_there in enumerate(around):
@@ -182,12 +191,16 @@ class Scorer:
         found = np.zeros(len(at) + 1)
         for start in range(0, len(at), SCORE_STEP):
             rows = at[start : start + SCORE_STEP]
+            order, members_at = _sorted_by_group(stream, rows)
+            rows = rows[order]
             own = stream[rows]
             _, units = _hidden(stream, rows, self.seen, self.bias)
-            chance = _softmax(units @ self.groups)[np.arange(len(rows)), own // GROUPS]
-            for group, those in _by_group(own):
-                chance[those] *= _softmax(units[those] @ self.members[group])[np.arange(len(those)), own[those] % GROUPS]
-            found[start + 1 : start + 1 + len(rows)] = np.log(np.maximum(chance, 1e-30))
+            powers, total = _powers(units @ self.groups)
+            chance = powers[np.arange(len(rows)), own // GROUPS] / total
+            for group, those in members_at:
+                powers, total = _powers(units[those] @ self.members[group])
+                chance[those] *= powers[np.arange(len(powers)), own[those] % GROUPS] / total
+            found[start + 1 + order] = np.log(np.maximum(chance, 1e-30))
         return np.diff(np.cumsum(found)[np.cumsum([0, *map(len, slots)])])
 
 

@@ -31,11 +31,11 @@ SLOTS = GROUPS * GROUPS
 #: Tokens seen on either side, and units of the hidden layer.
 SIDE, HIDDEN = 2, 16
 #: Size of the training steps.
-RATE = 0.1
+RATE = 0.05
 #: Rounds of averaging; every text takes part in one of them.
 ROUNDS = 2
 #: Positions of one training step and of one scoring step, and bytes of a text that are split at a time.
-STEP, SCORE_STEP, PIECE = 4096, 16384, 1 << 18
+STEP, SCORE_STEP, PIECE = 16384, 16384, 1 << 18
 
 #: Weights: of the seen tokens, the hidden layer's bias, of the groups, and of the slots within each group.
 _SHAPES = ((2 * SIDE, SLOTS, HIDDEN), (HIDDEN,), (HIDDEN + 1, GROUPS), (GROUPS, HIDDEN + 1, GROUPS))

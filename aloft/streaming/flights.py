@@ -2,8 +2,8 @@
 
 Flight rows are read as a file stream. Exact repeats are dropped by a streaming
 de-duplication on a 32-byte hash of the kept columns, so the state holds one small key per
-distinct row however far apart its repeats arrive (on a cluster, a RocksDB state store keeps
-that state on local disk). Every query checkpoints its progress in the shared checkpoint
+distinct row however far apart its repeats arrive; a RocksDB state store keeps that state on
+local disk. Every query checkpoints its progress in the shared checkpoint
 folder, so a restart resumes where it stopped without losing or repeating rows.
 """
 
@@ -17,6 +17,7 @@ from aloft.plans import flightdata as fd
 from aloft.plans.reports import daily_airport_stats_from
 from aloft.sources.tables import stage_path, stream_source, table
 from aloft.streaming import keyed_log
+from aloft.streaming.source import file_stream, state_on_disk
 
 DAILY_KEYS = ["role", "airport", "day"]
 
@@ -36,19 +37,16 @@ def clean_stream(stream: DataFrame, lookup: DataFrame, bound_rows: int | None =
     return fd.timed_flights(rows, lookup, bound_rows)
 
 
-def flight_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-
 def run_clean_stream(
     spark: SparkSession, source: str, schema, lookup: DataFrame, out: str, checkpoint: str,
-    bound_rows: int | None = None,
+    bound_rows: int | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean every flight file under ``source`` into the append-only table ``out`` and return
     that table. Runs all available input, then stops; a later call picks up new files."""
-    cleaned = clean_stream(flight_stream(spark, source, schema), lookup, bound_rows)
-    q = (cleaned.writeStream.format("parquet").outputMode("append").option("path", out)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    cleaned = clean_stream(file_stream(spark, source, schema, files_per_batch), lookup, bound_rows)
+    with state_on_disk(spark):
+        q = (cleaned.writeStream.format("parquet").outputMode("append").option("path", out)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.schema(cleaned.schema).parquet(out).select(*fd.CLEAN_FLIGHT_COLUMNS)
 
@@ -76,7 +74,7 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def run_daily_stats_stream(
     spark: SparkSession, source: str, schema, lookup: DataFrame, out: str, checkpoint: str,
-    bound_rows: int | None = None,
+    bound_rows: int | None = None, files_per_batch: int = 1,
 ) -> DataFrame:
     """Running (role, airport, day) counts as flight files arrive, merged by key into ``out``.
 
@@ -84,7 +82,7 @@ def run_daily_stats_stream(
     (update mode); each batch writes those rows to the keyed log, so a late row updates the
     day it belongs to and a restart resumes from the checkpoint.
     """
-    daily = daily_airport_stats_from(clean_stream(flight_stream(spark, source, schema), lookup, bound_rows))
+    daily = daily_airport_stats_from(clean_stream(file_stream(spark, source, schema, files_per_batch), lookup, bound_rows))
     q = (daily.drop("percent_delayed").writeStream.outputMode("update").foreachBatch(_merge_daily(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -17,6 +17,7 @@ from aloft.functions.timeops import local_to_utc
 from aloft.plans import flightdata as fd
 from aloft.sources.tables import stage_path, stream_source, table
 from aloft.streaming import keyed_log
+from aloft.streaming.source import file_stream, state_on_disk
 
 KEYS = ["icao", "bucket_utc"]
 
@@ -41,13 +42,13 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def run_hourly_stream(
     spark: SparkSession, source: str, schema, lookup: DataFrame, out: str, checkpoint: str,
-    bound_rows: int | None = None, files_per_batch: int = 1,
+    bound_rows: int | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    latest = latest_reports(stream, lookup, bound_rows)
-    q = (latest.writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: keyed_log.write_batch(batch, out, batch_id))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    latest = latest_reports(file_stream(spark, source, schema, files_per_batch), lookup, bound_rows)
+    with state_on_disk(spark):
+        q = (latest.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: keyed_log.write_batch(batch, out, batch_id))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_hourly(spark, out)
 

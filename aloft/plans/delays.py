@@ -14,7 +14,7 @@ from aloft.operators.windows import running_total, trailing_rate
 from aloft.plans import features
 from aloft.plans import flightdata as fd
 from aloft.plans.reports import daily_airport_stats_from
-from aloft.sources.tables import scratch_table
+from aloft.sources.tables import bounded_broadcast, scratch_table
 
 #: Legs of one aircraft that share times and airports stand by their outcome.
 CASCADE_ORDER = [*features.LEG_ORDER, "DEP_DEL15", "ARR_DELAY"]
@@ -51,16 +51,21 @@ DERIVED = ["prev_flight_delayed", "prev_flight_delayed_known", "carrier_rate_24h
 
 
 def derived_features(clean: DataFrame) -> DataFrame:
-    """The label and the features that the library derives from past flights, per clean flight."""
-    legs = features.previous_legs(clean)
-    df = legs.select("OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "cutoff_utc", "DEP_DEL15",
-                     day_from_text("FL_DATE").alias("day"), features.carried_over().alias("prev_flight_delayed"),
-                     features.carried_over_known().alias("prev_flight_delayed_known"))
-    for name, gap in [("carrier_rate_24h", 0), ("carrier_rate_known", features.SETTLED_GAP_SECONDS)]:
-        df = trailing_rate(df, "OP_UNIQUE_CARRIER", "cutoff_utc", "DEP_DEL15", name, features.DAY_SECONDS, gap)
-    daily = daily_airport_stats_from(clean)
+    """The label and the features that the library derives from past flights, per clean flight. The
+    flights are stored once; rates and daily statistics are small tables, looked up where the rows are."""
+    clean = scratch_table(clean, "clean-flights")
+    daily = scratch_table(daily_airport_stats_from(clean), "daily-stats")
+    rates = {"carrier_rate_24h": 0, "carrier_rate_known": features.SETTLED_GAP_SECONDS}
+    rated = clean
+    for name, gap in rates.items():
+        rated = trailing_rate(rated, "OP_UNIQUE_CARRIER", "cutoff_utc", "DEP_DEL15", name, features.DAY_SECONDS, gap,
+                              lookup_rows=fd.LOOKUP_ROWS)
+    df = features.previous_legs(rated).select(
+        "ORIGIN", "DEST", "DEP_DEL15", day_from_text("FL_DATE").alias("day"), *rates,
+        features.carried_over().alias("prev_flight_delayed"), features.carried_over_known().alias("prev_flight_delayed_known"))
     for role, col in [("origin", "ORIGIN"), ("dest", "DEST")]:
-        df = join_lagged(df, features.daily_by_role(daily, role), col, "day", "airport", "day",
+        side = bounded_broadcast(features.daily_by_role(daily, role), fd.LOOKUP_ROWS)
+        df = join_lagged(df, side, col, "day", "airport", "day",
                          ["percent_delayed"], f"{role}_", features.LAG_DAYS)
     return df
 

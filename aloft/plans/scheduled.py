@@ -73,11 +73,12 @@ def scheduled_features_from(
     daily = scratch_table(daily_airport_stats_from(clean), "daily-stats")
     scores = features.route_pagerank_frame(clean)
 
-    f = with_previous_delay(scheduled_flights(flights, lookup, bound_rows), clean)
-    f = trailing_rate(f, "OP_UNIQUE_CARRIER", "cutoff_utc", "DEP_DEL15", "carrier_rate_known",
-                      features.DAY_SECONDS, features.SETTLED_GAP_SECONDS, events=clean)
+    scheduled = scratch_table(scheduled_flights(flights, lookup, bound_rows), "scheduled-flights")
+    rated = trailing_rate(scheduled, "OP_UNIQUE_CARRIER", "cutoff_utc", "DEP_DEL15", "carrier_rate_known",
+                          features.DAY_SECONDS, features.SETTLED_GAP_SECONDS, events=clean, lookup_rows=fd.LOOKUP_ROWS)
+    f = with_previous_delay(rated, clean)
     for prefix, role, col in [("origin_", "origin", "ORIGIN"), ("dest_", "dest", "DEST")]:
-        side = features.daily_by_role(daily, role)
+        side = bounded_broadcast(features.daily_by_role(daily, role), fd.LOOKUP_ROWS)
         f = join_lagged(f, side, col, "day", "airport", "day", ["percent_delayed"], prefix, features.LAG_DAYS)
     f = graph.attach_node_score(f, scores, "ORIGIN", "airport", "pagerank")
     named = holiday_days(holidays).withColumn("holiday", F.lit(1))

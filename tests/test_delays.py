@@ -74,3 +74,12 @@ def test_leakage_scan_finds_the_delay_itself(spark, sf001):
     found = {r.feature: r for r in delays.feature_leakage_scan(spark, sf001).collect()}
     assert len(found) == 37
     assert found["DEP_DELAY"].auc > 0.99 and 0.3 < found["DAY_OF_MONTH"].auc < 0.7
+
+
+def test_rows_move_without_copies_of_values(spark, capsys):
+    df = spark.range(50).selectExpr("id % 5 k", "id t", "id v", "id u")
+    span = F.floor(F.col("t") / 10)
+    previous_values(df, "k", ["t"], {"p": "v", "q": "u", "r": F.col("v") + F.col("u")}, span).explain("formatted")
+    plan = capsys.readouterr().out.split("\n\n")
+    moved = [part for part in plan if ") Exchange" in part and "REPARTITION_BY_COL" in part]
+    assert len(moved) == 1 and "Input [5]" in moved[0]  # the four columns and the span

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from aloft.plans import modeling, training
+from aloft.sources.tables import TASK_ROWS, sized_shuffles
 
 
 def rows_with_ids(spark, n: int):
@@ -34,3 +35,19 @@ def test_search_inputs_spread_over_tasks(spark, monkeypatch):
     per_task = lambda df: [r["count"] for r in df.groupBy(F.input_file_name()).count().collect()]
     assert val.count() == 40 and len(per_task(val)) > 4 and max(per_task(val)) < 20
     assert 20 < train.count() < 110 and len(per_task(train)) > 1
+
+
+def test_fits_read_rows_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "PART_ROWS", 50)
+    kept = modeling.kept_rows(rows_with_ids(spark, 1_000).coalesce(1))
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    kept.unpersist()
+    assert sum(sizes) == 1_000 and len(sizes) > 15 and max(sizes) < 100
+
+
+def test_shuffles_grow_with_the_rows(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with sized_shuffles(spark, 50 * TASK_ROWS):
+        assert spark.conf.get(name) == "50"
+    assert spark.conf.get(name) == before

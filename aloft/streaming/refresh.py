@@ -62,7 +62,8 @@ def refresh_joined(spark: SparkSession, target: str, lookup: DataFrame, bound_ro
     if not new:
         return
     touched = F.col("period").isin(sorted({period for _, period, _ in new}))
-    own = flights.where(touched).select(*fd.CLEAN_FLIGHT_COLUMNS).distinct()
+    # Repeats of a flight meet where its weather does, so rows move once for both steps.
+    own = flights.where(touched).select(*fd.CLEAN_FLIGHT_COLUMNS).repartition("ORIGIN", "cutoff_utc").distinct()
     hourly = fd.with_measures(fd.later_reports(weather.where(touched)))
     joined = fd.join_weather(own, hourly, lookup, bound_rows).withColumn("period", period_of("cutoff_utc"))
     joined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("split", "period").parquet(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
 from aloft.plans import modeling, training
 from tests.test_fold_inputs import rows_with_ids
 
 
-def test_only_training_rows_of_a_search_stay_in_memory(spark, monkeypatch):
+@pytest.mark.parametrize("undersample", [False, True])
+def test_only_training_rows_of_a_search_stay_in_memory(spark, monkeypatch, undersample):
     folds = training.with_fold_parts(rows_with_ids(spark, 300)).cache()
     monkeypatch.setattr(modeling, "build_folds", lambda spark, root: folds)
-    inputs = modeling.search_inputs(spark, "/made-up-folder", False, 40)
+    inputs = modeling.search_inputs(spark, "/made-up-folder", undersample, 40)
     assert len(inputs) == 5 and all(own.is_cached and not other.is_cached for own, other in inputs.values())

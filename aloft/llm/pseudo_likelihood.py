@@ -16,7 +16,7 @@ pieces. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,20 +34,23 @@ SIDE, HIDDEN = 2, 16
 RATE = 0.05
 #: Rounds of averaging; every text takes part in one of them.
 ROUNDS = 2
-#: Positions of one training step and of one scoring step, and bytes of a text that are split at a time.
-STEP, SCORE_STEP, PIECE = 16384, 16384, 1 << 18
+#: Positions of one training step and of one scoring step, those whose group is predicted at a time, and bytes
+#: of texts that are split at a time.
+STEP, SCORE_STEP, CACHED, PIECE = 16384, 65536, 1024, 1 << 18
 
 #: Weights: of the seen tokens, the hidden layer's bias, of the groups, and of the slots within each group.
 _SHAPES = ((2 * SIDE, SLOTS, HIDDEN), (HIDDEN,), (HIDDEN + 1, GROUPS), (GROUPS, HIDDEN + 1, GROUPS))
 _SIZES = [int(np.prod(s)) for s in _SHAPES]
 
-#: Kind of a character by its first byte in UTF-8: 0 blank, 1 part of a word, 2 a token by itself.
+#: Kind of a character by its first byte in UTF-8: 0 blank, 1 part of a word, 2 a token by itself. Further
+#: bytes have kind 3. Characters of words have two bytes at most.
 _KIND = np.full(256, 2, np.uint8)
 _KIND[:0x21] = _KIND[0x7F] = 0
 _KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xE0)]] = 1
-_BLANK = _KIND == 0
-#: Factors of the bytes of a token, by their place in it.
+#: Values of the bytes, nothing for blanks, and factors for them by their place in the token.
+_VALUES = np.where(_KIND == 0, 0, np.arange(256)).astype(np.uint32)
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 32, 64, np.uint32) | 1
+_KIND[0x80:0xC0] = 3
 
 
 def token_slots(text: bytes | None) -> np.ndarray:
@@ -57,27 +60,55 @@ def token_slots(text: bytes | None) -> np.ndarray:
         end = at + PIECE
         if end < len(text):
             end = text.rfind(b" ", at, end) + 1 or end
-        found.append(_piece_slots(np.frombuffer(text[at:end], np.uint8)))
+        found.append(_piece_slots(text[at:end])[0])
         at = end
     return np.concatenate(found)
 
 
-def _piece_slots(piece: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero((piece & 0xC0) != 0x80)
-    kinds = _KIND[piece[firsts]]
-    starts_here = kinds == 2
-    starts_here[:1] |= kinds[:1] == 1
-    starts_here[1:] |= (kinds[1:] == 1) & (kinds[:-1] != 1)
-    starts = firsts[starts_here]
+def slots_of_texts(texts: Iterable[bytes | None]) -> list[np.ndarray]:
+    """:func:`token_slots` of each text. Short texts are split together, with blanks between them."""
+    found, short, size = [], [], 0
+
+    def split() -> None:
+        slots, starts = _piece_slots(b" ".join(short))
+        ends = np.cumsum([len(t) + 1 for t in short])
+        found.extend(np.split(slots, np.searchsorted(starts, ends))[:-1])
+        short.clear()
+
+    for text in texts:
+        text = text or b""
+        if short and size + len(text) >= PIECE:
+            split()
+            size = 0
+        if len(text) >= PIECE:
+            found.append(token_slots(text))
+        else:
+            short.append(text)
+            size += len(text) + 1
+    if short:
+        split()
+    return found
+
+
+def _piece_slots(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the tokens of a text, and where they start."""
+    piece = np.frombuffer(text, np.uint8)
+    kinds = _KIND[piece]
+    word = kinds == 1
+    inside = word.copy()
+    inside[1:] |= (kinds[1:] == 3) & word[:-1]
+    starts_here = word | (kinds == 2)
+    starts_here[1:] &= ~(word[1:] & inside[:-1])
+    starts = np.flatnonzero(starts_here)
     if not len(starts):
-        return np.empty(0, np.uint16)
+        return np.empty(0, np.uint16), starts
     piece = piece[starts[0]:]
-    starts = (starts - starts[0]).astype(np.int32)
-    place = np.arange(len(piece), dtype=np.int32) - np.repeat(starts, np.diff(starts, append=len(piece)))
-    values = np.where(_BLANK[piece], 0, piece).astype(np.uint32) * _FACTORS[place & 63]
-    sums = np.add.reduceat(values, starts, dtype=np.uint32)
+    own = starts - starts[0]
+    # Only the last bits of a place choose its factor, so that small numbers will do.
+    place = np.arange(len(piece)).astype(np.uint8) - np.repeat(own.astype(np.uint8), np.diff(own, append=len(piece)))
+    sums = np.add.reduceat(_VALUES[piece] * _FACTORS[place & 63], own, dtype=np.uint32)
     sums = (sums ^ sums >> 15) * np.uint32(0x9E3779B1)
-    return np.maximum(sums >> 20, 1).astype(np.uint16)
+    return np.maximum(sums >> 20, 1).astype(np.uint16), starts
 
 
 def joined_texts(slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -98,11 +129,19 @@ def first_weights(seed: int = 11) -> np.ndarray:
     return np.concatenate([rng.normal(0, 0.1, _SIZES[0]), np.zeros(sum(_SIZES[1:]))]).astype(np.float32)
 
 
+def _parts(n: int) -> Iterator[slice]:
+    """Slices of ``n`` rows that a processor's cache can hold."""
+    return (slice(i, min(i + CACHED, n)) for i in range(0, n, CACHED))
+
+
 def _hidden(stream: np.ndarray, at: np.ndarray, seen: np.ndarray, bias: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Slots around each position, and the hidden layer with a constant unit at its end."""
     around = [stream[at + k] for k in range(-SIDE, SIDE + 1) if k]
+    total = (seen[0] + bias).take(around[0], axis=0)
+    for k, slots in enumerate(around[1:], 1):
+        total += seen[k].take(slots, axis=0)
     units = np.ones((len(at), HIDDEN + 1), np.float32)
-    units[:, :-1] = np.tanh(sum(seen[k][slots] for k, slots in enumerate(around)) + bias)
+    units[:, :-1] = np.tanh(total, out=total)
     return around, units
 
 
@@ -114,20 +153,28 @@ def _sorted_by_group(stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, li
 
 
 _ONES = np.ones(GROUPS, np.float32)
+#: Places of the pairs of weights that each slot has.
+_PAIRS = np.arange(SLOTS * HIDDEN // 2).reshape(SLOTS, -1)
+
 
+def _far(*layers: np.ndarray) -> bool:
+    """Whether sums of a layer may be so large that exponentials need bounds. Units are 1 at most."""
+    return any(np.abs(layer).sum(-2).max() > 60 for layer in layers)
 
-def _powers(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _powers(x: np.ndarray, far: bool) -> tuple[np.ndarray, np.ndarray]:
     """Exponentials and their sums by row; both stay finite."""
-    np.exp(np.clip(x, -60, 60, out=x), out=x)
+    np.exp(np.clip(x, -60, 60, out=x) if far else x, out=x)
     return x, x @ _ONES
 
 
-def _miss(x: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Slopes of the loss: predicted probabilities less the truth."""
-    x, total = _powers(x)
-    x *= (1 / total)[:, None]
-    x[np.arange(len(x)), own] -= 1
-    return x
+def _slopes(units: np.ndarray, layer: np.ndarray, own: np.ndarray, far: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the loss by the units and by the weights of a layer that predicts ``own``: the predicted
+    probabilities less the truth, passed back. Rows are scaled where they are narrow."""
+    miss, total = _powers(units @ layer, far)
+    miss.reshape(-1)[np.arange(0, miss.size, GROUPS) + own] -= total
+    share = (1 / total)[:, None]
+    return miss @ layer.T * share, (units * share).T @ miss
 
 
 def train_on(slots: list[np.ndarray], weights: np.ndarray, rate: float, rng: np.random.Generator) -> None:
@@ -142,19 +189,24 @@ def train_on(slots: list[np.ndarray], weights: np.ndarray, rate: float, rng: np.
         rows = rows[order]
         own = stream[rows]
         around, units = _hidden(stream, rows, seen, bias)
-        miss = _miss(units @ groups, own // GROUPS)
-        back = miss @ groups.T
-        groups -= rate / len(rows) ** 0.5 * (units.T @ miss)
+        own_group, own_member = np.divmod(own.astype(np.int64), GROUPS)
+        back, change, far = np.empty_like(units), np.zeros_like(groups), _far(groups, members)
+        for those in _parts(len(rows)):
+            back[those], slope = _slopes(units[those], groups, own_group[those], far)
+            change += slope
+        groups -= rate / len(rows) ** 0.5 * change
         for group, those in members_at:
-            miss = _miss(units[those] @ members[group], own[those] % GROUPS)
-            back[those] += miss @ members[group].T
-            members[group] -= rate / len(miss) ** 0.5 * (units[those].T @ miss)
-        back = back[:, :-1] * (1 - units[:, :-1] ** 2)
-        bias -= rate / len(rows) ** 0.5 * back.sum(0)
+            more, slope = _slopes(units[those], members[group], own_member[those], far)
+            back[those] += more
+            members[group] -= rate / len(more) ** 0.5 * slope
+        back *= 1 - units * units
+        slope = np.ascontiguousarray(back[:, :-1])
+        bias -= rate / len(rows) ** 0.5 * slope.sum(0)
         for k, slots_there in enumerate(around):
-            uses = np.bincount(slots_there, minlength=SLOTS)[slots_there]
-            cells = slots_there[:, None].astype(np.int64) * HIDDEN + np.arange(HIDDEN)
-            np.subtract.at(seen[k].reshape(-1), cells.ravel(), (back * (rate / np.sqrt(uses, dtype=np.float32))[:, None]).ravel())
+            uses, change = np.bincount(slots_there, minlength=SLOTS), np.zeros_like(seen[k])
+            # Two weights at a time, as the parts of a complex number.
+            np.add.at(change.reshape(-1).view(np.complex64), _PAIRS.take(slots_there, axis=0).reshape(-1), slope.reshape(-1).view(np.complex64))
+            seen[k] -= change * (rate / np.sqrt(np.maximum(uses, 1))).astype(np.float32)[:, None]
 
 
 def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
@@ -165,7 +217,7 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -
         def train(batches: Iterator[pd.DataFrame], start: np.ndarray = weights, turn: int = turn) -> Iterator[pd.DataFrame]:
             own, total, rng = start.copy(), 0, np.random.default_rng(turn)
             for batch in batches:
-                slots = [token_slots(t) for t in batch["text"]]
+                slots = slots_of_texts(batch["text"])
                 train_on(slots, own, RATE / (1 + turn), rng)
                 total += sum(map(len, slots))
             if total:
@@ -179,11 +231,18 @@ def fit_network(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -
     return weights if learned else np.zeros_like(weights)
 
 
+def _chances(units: np.ndarray, layer: np.ndarray, own: np.ndarray, far: bool) -> np.ndarray:
+    """Probabilities of ``own`` by a layer."""
+    powers, total = _powers(units @ layer, far)
+    return powers.reshape(-1)[np.arange(0, powers.size, GROUPS) + own] / total
+
+
 class Scorer:
     """The trained network."""
 
     def __init__(self, weights: np.ndarray) -> None:
         self.seen, self.bias, self.groups, self.members = unpacked(weights.astype(np.float32))
+        self.far = _far(self.groups, self.members)
 
     def log_likelihoods(self, slots: list[np.ndarray]) -> np.ndarray:
         """For each text the sum over its tokens of their log-probability, given their surroundings."""
@@ -195,11 +254,12 @@ class Scorer:
             rows = rows[order]
             own = stream[rows]
             _, units = _hidden(stream, rows, self.seen, self.bias)
-            powers, total = _powers(units @ self.groups)
-            chance = powers[np.arange(len(rows)), own // GROUPS] / total
+            own_group, own_member = np.divmod(own.astype(np.int64), GROUPS)
+            chance = np.empty(len(rows), np.float32)
+            for those in _parts(len(rows)):
+                chance[those] = _chances(units[those], self.groups, own_group[those], self.far)
             for group, those in members_at:
-                powers, total = _powers(units[those] @ self.members[group])
-                chance[those] *= powers[np.arange(len(powers)), own[those] % GROUPS] / total
+                chance[those] *= _chances(units[those], self.members[group], own_member[those], self.far)
             found[start + 1 + order] = np.log(np.maximum(chance, 1e-30))
         return np.diff(np.cumsum(found)[np.cumsum([0, *map(len, slots)])])
 
@@ -212,7 +272,7 @@ def score_documents(docs: DataFrame, weights: np.ndarray, text_col: str = "text"
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(weights)
         for batch in batches:
-            slots = [token_slots(t) for t in batch["text"]]
+            slots = slots_of_texts(batch["text"])
             yield pd.DataFrame({"id": batch["id"], "n_tokens": list(map(len, slots)), "log_likelihood": scorer.log_likelihoods(slots)})
 
     return texts.mapInPandas(score, f"id {kind}, n_tokens long, log_likelihood double").select(

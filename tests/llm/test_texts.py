@@ -136,6 +136,22 @@ def test_long_texts_are_split_between_tokens():
     assert (pseudo_likelihood.token_slots(text) == np.tile(pseudo_likelihood.token_slots(text[:27]), 30_000)).all()
 
 
+@given(st.lists(st.one_of(st.none(), st.text(max_size=12), st.sampled_from(["naïve ", " x", "Ж", "é" * 9, "w " * 40])), max_size=12))
+def test_texts_split_together_have_the_slots_of_each(texts):
+    texts = [None if t is None else t.encode() for t in texts]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pseudo_likelihood, "PIECE", 40)
+        together = pseudo_likelihood.slots_of_texts(texts)
+    assert [s.tolist() for s in together] == [pseudo_likelihood.token_slots(t).tolist() for t in texts]
+
+
+def test_texts_split_together_take_few_passes(monkeypatch):
+    passes, split = [], pseudo_likelihood._piece_slots
+    monkeypatch.setattr(pseudo_likelihood, "_piece_slots", lambda text: passes.append(len(text)) or split(text))
+    assert len(pseudo_likelihood.slots_of_texts([b"a short text"] * 5_000)) == 5_000
+    assert len(passes) == 1
+
+
 def test_quality_model_learns_without_negatives():
     rng = np.random.default_rng(2)
     good = lambda: " ".join(rng.choice("some plain words of a quiet text that goes on".split(), 60)).encode()

@@ -78,3 +78,14 @@ def test_pagerank_sums_to_one_with_dangling(spark):
     edges = spark.createDataFrame([("a", "b", 2), ("b", "a", 1), ("a", "c", 1), ("b", "d", 3)], "s string, d string, weight long")
     scores = {r.airport: r.pagerank for r in pagerank(edges, "s", "d").collect()}
     assert abs(sum(scores.values()) - 1.0) < 1e-9 and all(v > 0 for v in scores.values())
+
+
+def test_pagerank_rounds_need_no_queries_of_their_own(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from aloft.operators.graph import pagerank
+
+    edges, stored, checkpoint = spark.createDataFrame([("a", "b", 1), ("b", "a", 2)], "s string, d string, weight long"), [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, eager=True: stored.append(1) or checkpoint(self, eager))
+    assert {r.pagerank for r in pagerank(edges, "s", "d", iterations=12).collect()} == {0.5}
+    assert len(stored) < 12
